@@ -8,3 +8,11 @@ arrives.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+# Functions run inside Python workers (pandas UDFs, mapInPandas) are shipped by value,
+# so executors need no installed copy of this package.
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -60,12 +60,12 @@ eligible AS (SELECT * FROM rated WHERE rating > 0 AND NOT isnan(rating))"""
 
 PACKED_TRIPLES = f"""
 pk AS (
-  SELECT line_id, list_transform(regexp_extract_all(line, '[^,]+'), x -> trim(x, ' ' || {TAB})) AS f
+  SELECT line_id, list_transform(regexp_extract_all(line, '[^,]+'), lambda x: trim(x, ' ' || {TAB})) AS f
   FROM packed_lines),
 pk_ok AS (
   SELECT * FROM pk
   WHERE len(f) % 3 = 0
-    AND len(list_filter(list_zip(f, range(len(f))), z ->
+    AND len(list_filter(list_zip(f, range(len(f))), lambda z:
         CASE WHEN z[2] % 3 = 2 THEN NOT (regexp_full_match(z[1], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') OR z[1] = 'NaN')
              ELSE NOT (regexp_full_match(z[1], '[+-]?[0-9]+') AND TRY_CAST(z[1] AS BIGINT) IS NOT NULL) END)) = 0),
 triples AS (
