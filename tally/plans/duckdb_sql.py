@@ -374,6 +374,28 @@ ORDER BY rating DESC, user_id, item_id LIMIT 1"""
 
 VALID_RATING_ROWS = f"WITH {VALID_RATINGS} SELECT line_id, user_id, item_id, rating FROM valid_ratings"
 
+UNIQUE_EVENTS = "SELECT DISTINCT * FROM rating_log"
+
+USER_FIRST_ARRIVALS = """
+SELECT user_id, count(DISTINCT event_id) AS events, min(ingested_at) AS first_ingested_at
+FROM rating_log WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+HOURLY_ON_TIME_EVENTS = """
+WITH e AS (SELECT DISTINCT * FROM rating_log WHERE rated_at IS NOT NULL),
+w AS (SELECT *, date_trunc('hour', rated_at) AS ws FROM e)
+SELECT ws AS window_start, count(*) AS events, avg(rating) FILTER (WHERE NOT isnan(rating)) AS mean_rating
+FROM w WHERE ingested_at <= ws + INTERVAL 3 HOUR GROUP BY ws"""
+
+CURRENT_LIKE_SUPPORT = f"""
+WITH cur AS ({CURRENT_RATINGS}),
+like_set AS (SELECT DISTINCT user_id, item_id FROM cur WHERE rating >= 3.0),
+pairs AS (SELECT DISTINCT a.user_id, b.user_id AS neighbor_id
+          FROM like_set a JOIN like_set b ON a.item_id = b.item_id AND a.user_id <> b.user_id)
+SELECT p.user_id, l.item_id, count(*) AS support
+FROM pairs p JOIN like_set l ON l.user_id = p.neighbor_id
+WHERE NOT EXISTS (SELECT 1 FROM like_set s WHERE s.user_id = p.user_id AND s.item_id = l.item_id)
+GROUP BY p.user_id, l.item_id"""
+
 EXPECTED: dict[str, str] = {
     "tokenize": TOKENS,
     "word_count": WORD_COUNTS,
@@ -438,4 +460,13 @@ EXPECTED: dict[str, str] = {
     "ratings_ingest": VALID_RATING_ROWS,
     "packed_ratings_ingest": PACKED_RATING_TRIPLES,
     "interactions_ingest": VALID_INTERACTION_ROWS,
+    "stream_word_count": WORD_COUNTS,
+    "stream_max_by_label": MAX_BY_LABEL,
+    "stream_best_item_per_user": BEST_ITEM_PER_USER,
+    "stream_hourly_ratings": HOURLY_ON_TIME_EVENTS,
+    "stream_distinct_users": USER_FIRST_ARRIVALS,
+    "stream_rating_dedup": UNIQUE_EVENTS,
+    "stream_users_by_item": USERS_OF_EACH_ITEM,
+    "stream_ratings_ingest": VALID_RATING_ROWS,
+    "stream_recommendations": CURRENT_LIKE_SUPPORT,
 }

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tally.operators import events as ev
 from tally.operators import interactions as inter
-from tally.operators import ranking, readings, recommend, summaries, words
+from tally.operators import models, ranking, readings, recommend, summaries, words
 from tally.plans import jobs
 from tally.session import fresh_path
 from tally.sources import files, parse
@@ -283,6 +283,14 @@ def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
     return ev.approx_distinct_users(_events(spark, folder))
 
 
+def rating_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    return models.predict_ratings(_events(spark, folder))
+
+
+def like_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    return models.predict_likes(_events(spark, folder))
+
+
 def rating_log_validation(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.rating_log_validation_job(_events(spark, folder), _movies(spark, folder), fresh_path(spark, "rating_problems"))
 

@@ -106,24 +106,24 @@ def write_table_once(df: DataFrame, path: str) -> bool:
 VERSION_PREFIX = "version="
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
+def _versions(spark: SparkSession, table: str, prefix: str = VERSION_PREFIX) -> list[tuple[int, str]]:
     fs, hpath = _fs_and_path(spark, table)
     if not fs.exists(hpath):
         return []
     found = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if name.startswith(VERSION_PREFIX) and name[len(VERSION_PREFIX):].isdigit():
-            found.append(int(name[len(VERSION_PREFIX):]))
+        if name.startswith(prefix) and name[len(prefix):].isdigit():
+            found.append((int(name[len(prefix):]), name))
     return sorted(found)
 
 
-def read_latest_version(spark: SparkSession, table: str) -> DataFrame | None:
+def read_latest_version(spark: SparkSession, table: str, prefix: str = VERSION_PREFIX) -> DataFrame | None:
     """The newest published version of a versioned table, or None when it has none."""
-    versions = _versions(spark, table)
+    versions = _versions(spark, table, prefix)
     if not versions:
         return None
-    return spark.read.parquet(f"{table.rstrip('/')}/{VERSION_PREFIX}{versions[-1]:08d}")
+    return spark.read.parquet(f"{table.rstrip('/')}/{versions[-1][1]}")
 
 
 def write_next_version(df: DataFrame, table: str) -> int:
@@ -133,7 +133,7 @@ def write_next_version(df: DataFrame, table: str) -> int:
     """
     spark = df.sparkSession
     versions = _versions(spark, table)
-    number = (versions[-1] + 1) if versions else 1
+    number = (versions[-1][0] + 1) if versions else 1
     write_table(df, f"{table.rstrip('/')}/{VERSION_PREFIX}{number:08d}")
     return number
 

@@ -1 +1,72 @@
-"""Streaming queries over a folder of input tables (filled in below)."""
+"""Streaming queries over a folder of input tables.
+
+Each function streams one table of ``folder`` (``<folder>/<name>.parquet``) through a
+job of :mod:`tally.streaming.jobs` until all available input is processed, with its
+checkpoint and outputs in fresh folders under the session's shared working folder,
+and returns the current result.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tally.session import fresh_path
+from tally.streaming import jobs
+
+
+def _source(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return jobs.table_stream(spark, f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    out, ck = fresh_path(spark, "word_counts"), fresh_path(spark, "checkpoint")
+    jobs.word_count_stream(_source(spark, folder, "text_lines"), out, ck)
+    return jobs.word_counts_now(spark, out)
+
+
+def stream_max_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    out, ck = fresh_path(spark, "label_maxima"), fresh_path(spark, "checkpoint")
+    jobs.max_by_label_stream(_source(spark, folder, "reading_lines"), out, ck)
+    return jobs.max_by_label_now(spark, out)
+
+
+def stream_best_item_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    out, ck = fresh_path(spark, "best_items"), fresh_path(spark, "checkpoint")
+    jobs.best_item_stream(_source(spark, folder, "rating_log"), out, ck)
+    return jobs.best_item_now(spark, out)
+
+
+def stream_hourly_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    out, late, ck = fresh_path(spark, "hourly"), fresh_path(spark, "late_events"), fresh_path(spark, "checkpoint")
+    jobs.hourly_ratings_stream(_source(spark, folder, "rating_log"), out, late, ck)
+    return spark.read.parquet(out)
+
+
+def stream_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
+    out, ck = fresh_path(spark, "stream_users"), fresh_path(spark, "checkpoint")
+    jobs.distinct_users_stream(_source(spark, folder, "rating_log"), out, ck)
+    return jobs.distinct_users_now(spark, out)
+
+
+def stream_rating_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    out, ck = fresh_path(spark, "unique_events"), fresh_path(spark, "checkpoint")
+    jobs.dedup_stream(_source(spark, folder, "rating_log"), out, ck)
+    return spark.read.parquet(out)
+
+
+def stream_users_by_item(spark: SparkSession, folder: str) -> DataFrame:
+    out, bad, ck = fresh_path(spark, "item_users"), fresh_path(spark, "quarantine"), fresh_path(spark, "checkpoint")
+    jobs.users_by_item_stream(_source(spark, folder, "interaction_lines"), out, bad, ck)
+    return jobs.users_by_item_now(spark, out)
+
+
+def stream_ratings_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    table, bad, ck = fresh_path(spark, "ratings"), fresh_path(spark, "quarantine"), fresh_path(spark, "checkpoint")
+    jobs.ratings_ingest_stream(_source(spark, folder, "rating_lines"), table, bad, ck)
+    return spark.read.parquet(table)
+
+
+def stream_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    state, out, ck = fresh_path(spark, "current_ratings"), fresh_path(spark, "recommendations"), fresh_path(spark, "checkpoint")
+    jobs.recommendations_stream(_source(spark, folder, "rating_log"), state, out, ck)
+    return jobs.recommendations_now(spark, out)
