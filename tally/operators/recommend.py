@@ -5,17 +5,19 @@ different users are *neighbors* when they like a common item. A user's recommend
 are the items their neighbors like and they do not, each counted once per neighbor like
 line (the *support*).
 
-Plan shape, everything partitioned and nothing held in one task:
-
-1. ``like_counts``: like lines per (user, item) - one aggregate; repeats become a count.
-2. Neighbor pairs: a self-join of distinct likes on the item, spread over a grid for
-   items liked by many users (:mod:`tally.operators.skew`), then a distinct.
-3. Support: pairs joined to the neighbor's like counts (grid-split again for users with
-   many likes), summed per (user, item), minus the user's own likes (anti join on the
-   same keys the sum is partitioned by, so no extra shuffle of the large side).
-4. The bag forms (one row per supporting like) are generated from the counts at the very
-   end with ``explode(array_repeat(...))``, so joins and shuffles carry one row per
-   distinct key instead of one per line.
+Two plans, chosen by a size check on the like table (one row per liked (user, item)):
+
+* **Bounded like table** (at most ``BROADCAST_MAX_ROWS`` rows): the table is broadcast
+  and the left side is hash-partitioned by user. The self-join on the item, the distinct
+  pairs, the expansion into neighbor likes, the sum per (user, item) and the anti join
+  then all run inside the tasks of that one partitioning; no large shuffle happens, and
+  each user's work is bounded by the size of the broadcast table.
+* **Larger tables**: shuffle joins, with keys holding many rows spread over a grid of
+  tasks (:mod:`tally.operators.skew`), and partial aggregation before every shuffle.
+
+Either way the bag forms (one row per supporting like) are generated from counts at the
+very end with ``explode(array_repeat(...))``, so joins and shuffles carry one row per
+distinct key instead of one per line.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from tally.operators.skew import grid_join, hot_key_grid
 from tally.session import shared_dir
 
 LIKE_THRESHOLD = 3.0
+# Largest like table (rows of distinct liked (user, item)) that is broadcast.
+BROADCAST_MAX_ROWS = 2_000_000
 
 LIKES_SQL = """
 SELECT line_id, user_id, item_id FROM ratings
@@ -57,43 +61,71 @@ def distinct_users(ratings: DataFrame) -> DataFrame:
     return ratings.select("user_id").distinct()
 
 
-def _shared_items(like_set: DataFrame, users: DataFrame | None = None) -> DataFrame:
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (stops counting just past the bound)."""
+    bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return df.limit(bound + 1).count() <= bound
+
+
+def _task_count(df: DataFrame) -> int:
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * 4)
+
+
+def _by_user(df: DataFrame) -> DataFrame:
+    """Hash-partition by user into a fixed number of tasks (not merged away at runtime)."""
+    return df.repartition(_task_count(df), "user_id")
+
+
+def _shared_items(like_set: DataFrame, users: DataFrame | None = None, small: bool = False) -> DataFrame:
     """One row per (user, neighbor, item) the two different users both like.
 
     ``like_set`` holds distinct (user_id, item_id). ``users`` optionally restricts the
-    left side (the user whose neighbors are wanted).
+    left side (the user whose neighbors are wanted). With ``small`` the right side is
+    broadcast and the output stays partitioned by user.
     """
     left = like_set if users is None else like_set.join(users.select("user_id").distinct(), "user_id", "left_semi")
     right = like_set.withColumnRenamed("user_id", "neighbor_id")
-    hot = hot_key_grid(like_set, "item_id")
-    joined = grid_join(left, right, "item_id", "user_id", "neighbor_id", hot)
+    if small:
+        joined = _by_user(left).join(F.broadcast(right), "item_id")
+    else:
+        joined = grid_join(left, right, "item_id", "user_id", "neighbor_id", hot_key_grid(like_set, "item_id"))
     return joined.where(F.col("user_id") != F.col("neighbor_id")).select("user_id", "neighbor_id", "item_id")
 
 
+def _pairs(like_set: DataFrame, users: DataFrame | None, small: bool) -> DataFrame:
+    return _shared_items(like_set, users, small).groupBy("user_id", "neighbor_id").agg(F.count(F.lit(1)).alias("shared"))
+
+
 def co_like_neighbors(like_rows: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Ordered pairs of different users sharing a liked item, each pair once."""
     like_set = like_rows.select("user_id", "item_id").distinct()
-    return _shared_items(like_set, users).select("user_id", "neighbor_id").distinct()
+    return _pairs(like_set, users, fits_broadcast(like_set)).select("user_id", "neighbor_id")
 
 
 def neighbor_overlap(like_rows: DataFrame) -> DataFrame:
     """Ordered neighbor pairs with the number of distinct items both like: user_id, neighbor_id, shared."""
     like_set = like_rows.select("user_id", "item_id").distinct()
-    return _shared_items(like_set).groupBy("user_id", "neighbor_id").agg(F.count(F.lit(1)).alias("shared"))
+    return _pairs(like_set, None, fits_broadcast(like_set))
 
 
-def _neighbor_likes(pairs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Pairs expanded into the neighbor's liked items: user_id, neighbor_id, item_id, likes."""
+def _expanded(like_rows: DataFrame, users: DataFrame | None) -> tuple[DataFrame, DataFrame, bool]:
+    """Neighbor pairs joined to the neighbor's like counts: user_id, neighbor_id, item_id, likes."""
+    counts = like_counts(like_rows)
+    small = fits_broadcast(counts)
+    like_set = counts.select("user_id", "item_id")
+    pairs = _pairs(like_set, users, small).select("user_id", "neighbor_id")
     right = counts.withColumnRenamed("user_id", "neighbor_id")
-    hot = hot_key_grid(right, "neighbor_id")
-    return grid_join(pairs, right, "neighbor_id", "user_id", "item_id", hot)
+    if small:
+        expanded = pairs.join(F.broadcast(right), "neighbor_id")
+    else:
+        expanded = grid_join(pairs, right, "neighbor_id", "user_id", "item_id", hot_key_grid(right, "neighbor_id"))
+    return expanded, like_set, small
 
 
 def neighbor_candidates(like_rows: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Bag of (user_id, neighbor_id, item_id): each neighbor like line, own likes kept."""
-    counts = like_counts(like_rows)
-    pairs = co_like_neighbors(like_rows, users)
-    expanded = _neighbor_likes(pairs, counts)
+    expanded, _, _ = _expanded(like_rows, users)
     return expanded.select(
         "user_id", "neighbor_id", "item_id", F.explode(F.array_repeat(F.lit(0), F.col("likes").cast("int"))).alias("_k")
     ).drop("_k")
@@ -101,11 +133,9 @@ def neighbor_candidates(like_rows: DataFrame, users: DataFrame | None = None) ->
 
 def recommendation_support(like_rows: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Per (user, item not liked by the user): support, the neighbors' like lines of the item."""
-    counts = like_counts(like_rows)
-    pairs = co_like_neighbors(like_rows, users)
-    expanded = _neighbor_likes(pairs, counts)
+    expanded, like_set, small = _expanded(like_rows, users)
     summed = expanded.groupBy("user_id", "item_id").agg(F.sum("likes").alias("support"))
-    own = counts.select("user_id", "item_id")
+    own = F.broadcast(like_set) if small else like_set
     return summed.join(own, ["user_id", "item_id"], "left_anti")
 
 
@@ -128,8 +158,10 @@ def item_co_likes(like_rows: DataFrame) -> DataFrame:
     like_set = like_rows.select("user_id", "item_id").distinct()
     left = like_set.withColumnRenamed("item_id", "item_a")
     right = like_set.withColumnRenamed("item_id", "item_b")
-    hot = hot_key_grid(like_set, "user_id")
-    joined = grid_join(left, right, "user_id", "item_a", "item_b", hot)
+    if fits_broadcast(like_set):
+        joined = left.repartition(_task_count(left), "item_a").join(F.broadcast(right), "user_id")
+    else:
+        joined = grid_join(left, right, "user_id", "item_a", "item_b", hot_key_grid(like_set, "user_id"))
     return joined.where(F.col("item_a") < F.col("item_b")).groupBy("item_a", "item_b").agg(
         F.count(F.lit(1)).alias("users")
     )
@@ -154,7 +186,7 @@ def similar_users(like_rows: DataFrame, min_similarity: float = 0.5) -> DataFram
     like_set = like_rows.select("user_id", "item_id").distinct()
     sizes = like_set.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     shared = (
-        _shared_items(like_set)
+        _shared_items(like_set, None, fits_broadcast(like_set))
         .where(F.col("user_id") < F.col("neighbor_id"))
         .groupBy("user_id", "neighbor_id")
         .agg(F.count(F.lit(1)).alias("_s"))

@@ -29,18 +29,23 @@ def _reason(checks: list[tuple[Column, str]]) -> Column:
     return expr
 
 
-def classify_rating_lines(lines: DataFrame) -> DataFrame:
-    """Parse comma-separated rating lines and mark each one valid or malformed.
+# A whole valid rating line: integer, integer, decimal or NaN, each padded by spaces or
+# tabs, then optionally a comma and anything else. (?s) lets '.' match CR as well.
+RATING_LINE_PATTERN = (
+    r"(?s)^[ \t]*[+-]?[0-9]+[ \t]*,[ \t]*[+-]?[0-9]+[ \t]*,"
+    r"[ \t]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)|NaN)[ \t]*(,.*)?$"
+)
 
-    Fields 0, 1 and 2 are trimmed of spaces and tabs; later fields are ignored. The user
-    and item must be 64-bit integers with an optional sign and the rating a decimal or
-    'NaN'. Output keeps the line columns and adds ``valid``, ``reason`` and the typed
-    ``user_id``, ``item_id`` and ``rating`` (null for malformed lines).
-    """
-    parts = F.split(F.col("line"), ",", -1)
-    f_user = trim_blanks(F.get(parts, 0))
-    f_item = trim_blanks(F.get(parts, 1))
-    f_rating = trim_blanks(F.get(parts, 2))
+
+def _rating_fields(line: Column) -> tuple[Column, Column, Column]:
+    parts = F.split(line, ",", 4)
+    return trim_blanks(F.get(parts, 0)), trim_blanks(F.get(parts, 1)), trim_blanks(F.get(parts, 2))
+
+
+def _rating_reason(line: Column) -> Column:
+    """Why a rating line is malformed (evaluated for malformed lines only)."""
+    parts = F.split(line, ",", -1)
+    f_user, f_item, f_rating = (trim_blanks(F.get(parts, k)) for k in range(3))
     reason = _reason(
         [
             (F.size(parts) >= 3, "too_few_fields"),
@@ -49,20 +54,43 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
             (is_decimal_or_nan(f_rating), "bad_rating"),
         ]
     )
-    reason = F.when(trim_blanks(F.col("line")) == "", F.lit("empty")).otherwise(reason)
-    keep = [c for c in LINE_COLUMNS if c in lines.columns]
-    staged = lines.select(*keep, reason.alias("reason"), f_user.alias("_u"), f_item.alias("_i"), f_rating.alias("_r"))
-    valid = F.col("reason").isNull()
-    return staged.select(
+    return F.when(trim_blanks(line) == "", F.lit("empty")).otherwise(F.coalesce(reason, F.lit("bad_line")))
+
+
+def _typed_ratings(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """Line columns plus the typed fields (null when malformed) and ``valid``.
+
+    Validity is one pattern match over the whole line plus the 64-bit range check of
+    the two integers, so the common case costs a single regular expression.
+    """
+    line = F.col("line")
+    f_user, f_item, f_rating = _rating_fields(line)
+    user, item = f_user.try_cast("long"), f_item.try_cast("long")
+    valid = line.rlike(RATING_LINE_PATTERN) & user.isNotNull() & item.isNotNull()
+    parsed = F.when(valid, F.struct(user.alias("user_id"), item.alias("item_id"), f_rating.try_cast("double").alias("rating")))
+    return lines.select(*keep, parsed.alias("p")).select(
         *keep,
-        valid.alias("valid"),
-        "reason",
-        F.when(valid, F.col("_u").try_cast("long")).alias("user_id"),
-        F.when(valid, F.col("_i").try_cast("long")).alias("item_id"),
-        F.when(valid, F.col("_r").try_cast("double")).alias("rating"),
+        F.col("p").isNotNull().alias("valid"),
+        F.col("p.user_id").alias("user_id"),
+        F.col("p.item_id").alias("item_id"),
+        F.col("p.rating").alias("rating"),
     )
 
 
+def classify_rating_lines(lines: DataFrame) -> DataFrame:
+    """Parse comma-separated rating lines and mark each one valid or malformed.
+
+    Fields 0, 1 and 2 are trimmed of spaces and tabs; later fields are ignored. The user
+    and item must be 64-bit integers with an optional sign and the rating a decimal or
+    'NaN'. Output keeps the line columns and adds ``valid``, ``reason`` (null when
+    valid) and the typed ``user_id``, ``item_id`` and ``rating`` (null when malformed).
+    """
+    keep = [c for c in LINE_COLUMNS if c in lines.columns]
+    typed = _typed_ratings(lines, keep)
+    reason = F.when(~F.col("valid"), _rating_reason(F.col("line")))
+    return typed.select(*keep, "valid", reason.alias("reason"), "user_id", "item_id", "rating")
+
+
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """One row per line: line_id, valid, and the typed fields of valid lines."""
     return classify_rating_lines(lines).select("line_id", "valid", "user_id", "item_id", "rating")
@@ -70,7 +98,8 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
 
 def valid_ratings(lines: DataFrame) -> DataFrame:
     """Typed rows of the valid rating lines only: line_id, user_id, item_id, rating."""
-    return classify_rating_lines(lines).where("valid").select("line_id", "user_id", "item_id", "rating")
+    keep = [c for c in ("line_id", "line") if c in lines.columns]
+    return _typed_ratings(lines.select(*keep), keep).where("valid").select("line_id", "user_id", "item_id", "rating")
 
 
 def rating_quarantine(lines: DataFrame) -> DataFrame:

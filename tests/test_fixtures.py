@@ -164,3 +164,25 @@ def test_empty_input_gives_empty_output(spark):
     assert recommend.recommend(recommend.likes(r)).count() == 0
     assert ranking.best_rating(r).count() == 0
     assert readings.labeled_readings(empty).count() == 0
+
+
+@pytest.fixture()
+def force_grid(monkeypatch):
+    """Take the shuffle-join path with tiny hot-key thresholds, so hot keys are split."""
+    from tally.operators import skew
+
+    monkeypatch.setattr(recommend, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(skew, "DEFAULT_CHUNK", 2)
+    monkeypatch.setattr(skew, "DEFAULT_MAX_KEYS", 2)
+
+
+def test_grid_path_matches(spark, force_grid):
+    like_rows = recommend.likes(_ratings(spark))
+    assert recommend.neighbor_candidates(like_rows).count() == 37
+    support = {(x.user_id, x.item_id): x.support for x in recommend.recommendation_support(like_rows).collect()}
+    assert support == {
+        (1, 30): 1, (1, 40): 3, (1, 70): 1, (2, 20): 3, (2, 70): 1, (3, 10): 3, (3, 30): 1, (3, 70): 1,
+        (7, 10): 1, (7, 20): 1, (200, 30): 1, (200, 40): 3,
+    }
+    co = {(x.item_a, x.item_b): x.users for x in recommend.item_co_likes(like_rows).collect()}
+    assert co[(10, 20)] == 2 and co[(10, 40)] == 1 and (10, 10) not in co

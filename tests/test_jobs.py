@@ -60,8 +60,8 @@ def test_catalog_lines_read_back_in_written_order(spark, scratch):
 def test_ingest_rerun_leaves_same_table(spark, scratch):
     lines = lines_df(spark, ["1,2,3.0", "bad", "4,5,NaN"])
     table, bad = os.path.join(scratch, "t"), os.path.join(scratch, "q")
-    first = sorted(jobs.ratings_ingest(lines, table, bad).collect(), key=repr)
-    again = sorted(jobs.ratings_ingest(lines, table, bad).collect(), key=repr)
+    first = sorted(repr(r) for r in jobs.ratings_ingest(lines, table, bad).collect())
+    again = sorted(repr(r) for r in jobs.ratings_ingest(lines, table, bad).collect())
     assert first == again and len(first) == 2
     assert [r.reason for r in spark.read.parquet(bad).collect()] == ["too_few_fields"]
 
