@@ -61,71 +61,94 @@ def distinct_users(ratings: DataFrame) -> DataFrame:
     return ratings.select("user_id").distinct()
 
 
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (stops counting just past the bound)."""
-    bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    return df.limit(bound + 1).count() <= bound
+# Aggregation keys held by one task of the user-partitioned plan; small hash maps stay
+# in cache, so the plan uses more, smaller tasks as users and items grow.
+KEYS_PER_TASK = 50_000
+MAX_TASKS = 8_192
 
 
-def _task_count(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * 4)
-
-
-def _by_user(df: DataFrame) -> DataFrame:
-    """Hash-partition by user into a fixed number of tasks (not merged away at runtime)."""
-    return df.repartition(_task_count(df), "user_id")
+class LikeTable:
+    """Like counts per (user, item), checkpointed once, with the facts that pick the plan.
 
+    Every later step reads the checkpoint instead of re-parsing the raw lines, and one
+    aggregate gives the row count (for the broadcast bound) and the approximate numbers
+    of users and items (for the task count).
+    """
 
-def _shared_items(like_set: DataFrame, users: DataFrame | None = None, small: bool = False) -> DataFrame:
+    def __init__(self, like_rows: DataFrame, key: str = "user_id", other: str = "item_id"):
+        shared_dir(like_rows.sparkSession)
+        self.counts = (
+            like_rows.groupBy(key, other).agg(F.count(F.lit(1)).alias("likes")).checkpoint()
+        )
+        facts = self.counts.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.approx_count_distinct(key).alias("k"),
+            F.approx_count_distinct(other).alias("o"),
+        ).first()
+        self.rows, self.keys, self.others = facts["n"], facts["k"] or 0, facts["o"] or 0
+        self.small = self.rows <= BROADCAST_MAX_ROWS
+
+    @property
+    def pairs(self) -> DataFrame:
+        return self.counts.drop("likes")
+
+    def tasks(self) -> int:
+        """Tasks for the key-partitioned plan: a task of ``k`` keys holds about
+        ``k * max(keys, others)`` aggregation keys."""
+        spark = self.counts.sparkSession
+        wanted = -(-self.keys * max(self.keys, self.others) // KEYS_PER_TASK)
+        floor = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        return int(min(max(wanted, floor), MAX_TASKS))
+
+
+def _shared_items(table: LikeTable, users: DataFrame | None = None) -> DataFrame:
     """One row per (user, neighbor, item) the two different users both like.
 
-    ``like_set`` holds distinct (user_id, item_id). ``users`` optionally restricts the
-    left side (the user whose neighbors are wanted). With ``small`` the right side is
-    broadcast and the output stays partitioned by user.
+    ``users`` optionally restricts the left side (the user whose neighbors are wanted).
+    For a small like table the right side is broadcast and the output stays
+    partitioned by user.
     """
+    like_set = table.pairs
     left = like_set if users is None else like_set.join(users.select("user_id").distinct(), "user_id", "left_semi")
     right = like_set.withColumnRenamed("user_id", "neighbor_id")
-    if small:
-        joined = _by_user(left).join(F.broadcast(right), "item_id")
+    if table.small:
+        # A fixed task count is not merged away by adaptive execution.
+        joined = left.repartition(table.tasks(), "user_id").join(F.broadcast(right), "item_id")
     else:
         joined = grid_join(left, right, "item_id", "user_id", "neighbor_id", hot_key_grid(like_set, "item_id"))
     return joined.where(F.col("user_id") != F.col("neighbor_id")).select("user_id", "neighbor_id", "item_id")
 
 
-def _pairs(like_set: DataFrame, users: DataFrame | None, small: bool) -> DataFrame:
-    return _shared_items(like_set, users, small).groupBy("user_id", "neighbor_id").agg(F.count(F.lit(1)).alias("shared"))
+def _pairs(table: LikeTable, users: DataFrame | None) -> DataFrame:
+    return _shared_items(table, users).groupBy("user_id", "neighbor_id").agg(F.count(F.lit(1)).alias("shared"))
 
 
 def co_like_neighbors(like_rows: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Ordered pairs of different users sharing a liked item, each pair once."""
-    like_set = like_rows.select("user_id", "item_id").distinct()
-    return _pairs(like_set, users, fits_broadcast(like_set)).select("user_id", "neighbor_id")
+    return _pairs(LikeTable(like_rows), users).select("user_id", "neighbor_id")
 
 
 def neighbor_overlap(like_rows: DataFrame) -> DataFrame:
     """Ordered neighbor pairs with the number of distinct items both like: user_id, neighbor_id, shared."""
-    like_set = like_rows.select("user_id", "item_id").distinct()
-    return _pairs(like_set, None, fits_broadcast(like_set))
+    return _pairs(LikeTable(like_rows), None)
 
 
-def _expanded(like_rows: DataFrame, users: DataFrame | None) -> tuple[DataFrame, DataFrame, bool]:
+def _expanded(table: LikeTable, users: DataFrame | None) -> DataFrame:
     """Neighbor pairs joined to the neighbor's like counts: user_id, neighbor_id, item_id, likes."""
-    counts = like_counts(like_rows)
-    small = fits_broadcast(counts)
-    like_set = counts.select("user_id", "item_id")
-    pairs = _pairs(like_set, users, small).select("user_id", "neighbor_id")
-    right = counts.withColumnRenamed("user_id", "neighbor_id")
-    if small:
-        expanded = pairs.join(F.broadcast(right), "neighbor_id")
-    else:
-        expanded = grid_join(pairs, right, "neighbor_id", "user_id", "item_id", hot_key_grid(right, "neighbor_id"))
-    return expanded, like_set, small
+    pairs = _pairs(table, users).select("user_id", "neighbor_id")
+    right = table.counts.withColumnRenamed("user_id", "neighbor_id")
+    if table.small:
+        # The pairs (one row per neighbor pair) are re-shuffled by user so the pair
+        # aggregate and the expansion run as separate stages, each with one hash map
+        # per task instead of two.
+        pairs = pairs.repartition(table.tasks(), "user_id")
+        return pairs.join(F.broadcast(right), "neighbor_id")
+    return grid_join(pairs, right, "neighbor_id", "user_id", "item_id", hot_key_grid(right, "neighbor_id"))
 
 
 def neighbor_candidates(like_rows: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Bag of (user_id, neighbor_id, item_id): each neighbor like line, own likes kept."""
-    expanded, _, _ = _expanded(like_rows, users)
+    expanded = _expanded(LikeTable(like_rows), users)
     return expanded.select(
         "user_id", "neighbor_id", "item_id", F.explode(F.array_repeat(F.lit(0), F.col("likes").cast("int"))).alias("_k")
     ).drop("_k")
@@ -133,10 +156,14 @@ def neighbor_candidates(like_rows: DataFrame, users: DataFrame | None = None) ->
 
 def recommendation_support(like_rows: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Per (user, item not liked by the user): support, the neighbors' like lines of the item."""
-    expanded, like_set, small = _expanded(like_rows, users)
-    summed = expanded.groupBy("user_id", "item_id").agg(F.sum("likes").alias("support"))
-    own = F.broadcast(like_set) if small else like_set
-    return summed.join(own, ["user_id", "item_id"], "left_anti")
+    table = LikeTable(like_rows)
+    summed = _expanded(table, users).groupBy("user_id", "item_id").agg(F.sum("likes").alias("support"))
+    # Own likes are removed after the sum. Written as an anti join, Catalyst would move
+    # it below the aggregate (its keys are the grouping keys) and probe every expanded
+    # row instead of every (user, item).
+    own = table.pairs.withColumn("_own", F.lit(True))
+    own = F.broadcast(own) if table.small else own
+    return summed.join(own, ["user_id", "item_id"], "left").where(F.col("_own").isNull()).drop("_own")
 
 
 def recommend(like_rows: DataFrame, users: DataFrame | None = None) -> DataFrame:
@@ -155,11 +182,12 @@ def top_recommendations(like_rows: DataFrame, k: int = 10) -> DataFrame:
 
 def item_co_likes(like_rows: DataFrame) -> DataFrame:
     """Pairs of items a < b with the number of distinct users liking both: item_a, item_b, users."""
-    like_set = like_rows.select("user_id", "item_id").distinct()
+    table = LikeTable(like_rows, key="item_id", other="user_id")
+    like_set = table.pairs
     left = like_set.withColumnRenamed("item_id", "item_a")
     right = like_set.withColumnRenamed("item_id", "item_b")
-    if fits_broadcast(like_set):
-        joined = left.repartition(_task_count(left), "item_a").join(F.broadcast(right), "user_id")
+    if table.small:
+        joined = left.repartition(table.tasks(), "item_a").join(F.broadcast(right), "user_id")
     else:
         joined = grid_join(left, right, "user_id", "item_a", "item_b", hot_key_grid(like_set, "user_id"))
     return joined.where(F.col("item_a") < F.col("item_b")).groupBy("item_a", "item_b").agg(
@@ -183,10 +211,10 @@ def similar_users(like_rows: DataFrame, min_similarity: float = 0.5) -> DataFram
 
     Shared counts come from the grid-split self-join; set sizes from one aggregate.
     """
-    like_set = like_rows.select("user_id", "item_id").distinct()
-    sizes = like_set.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    table = LikeTable(like_rows)
+    sizes = table.pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     shared = (
-        _shared_items(like_set, None, fits_broadcast(like_set))
+        _shared_items(table)
         .where(F.col("user_id") < F.col("neighbor_id"))
         .groupBy("user_id", "neighbor_id")
         .agg(F.count(F.lit(1)).alias("_s"))
