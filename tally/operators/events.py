@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.numbers import utc_day
 from tally.operators.ordering import top_k, top_k_per_group
-from tally.operators.ranking import eligible, item_scores
+from tally.operators.ranking import item_scores
 
 LEGACY_BEFORE = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 LATE_AFTER_SECONDS = 3600
@@ -127,7 +127,6 @@ __all__ = [
     "approx_distinct_users",
     "current_ratings",
     "daily_rating_counts",
-    "eligible",
     "merge_current",
     "top_items_per_genre",
     "top_items_with_titles",

@@ -206,29 +206,6 @@ def similar_items(like_rows: DataFrame, k: int = 10) -> DataFrame:
     return top_k_per_group(both, ["item_id"], k, [F.desc("co"), F.asc("similar_id")])
 
 
-def similar_users(like_rows: DataFrame, min_similarity: float = 0.5) -> DataFrame:
-    """Pairs user_a < user_b whose like sets have Jaccard similarity at least ``min_similarity``.
-
-    Shared counts come from the grid-split self-join; set sizes from one aggregate.
-    """
-    table = LikeTable(like_rows)
-    sizes = table.pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    shared = (
-        _shared_items(table)
-        .where(F.col("user_id") < F.col("neighbor_id"))
-        .groupBy("user_id", "neighbor_id")
-        .agg(F.count(F.lit(1)).alias("_s"))
-    )
-    a = sizes.select(F.col("user_id"), F.col("_n").alias("_na"))
-    b = sizes.select(F.col("user_id").alias("neighbor_id"), F.col("_n").alias("_nb"))
-    scored = shared.join(a, "user_id").join(b, "neighbor_id").select(
-        F.col("user_id").alias("user_a"),
-        F.col("neighbor_id").alias("user_b"),
-        (F.col("_s") / (F.col("_na") + F.col("_nb") - F.col("_s"))).alias("similarity"),
-    )
-    return scored.where(F.col("similarity") >= F.lit(min_similarity))
-
-
 def like_graph_components(like_rows: DataFrame) -> DataFrame:
     """Connected components of users linked by shared liked items: user_id, component, size.
 

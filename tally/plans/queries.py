@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tally.operators import events as ev
 from tally.operators import interactions as inter
-from tally.operators import models, ranking, readings, recommend, summaries, words
+from tally.operators import models, ranking, readings, recommend, similarity, summaries, words
 from tally.plans import jobs
 from tally.session import fresh_path
 from tally.sources import files, parse
@@ -186,7 +186,7 @@ def similar_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_similar_users(spark: SparkSession, folder: str) -> DataFrame:
-    return recommend.similar_users(_likes(spark, folder), min_similarity=0.45)
+    return similarity.similar_users(_likes(spark, folder), min_similarity=0.45)
 
 
 def like_graph_components(spark: SparkSession, folder: str) -> DataFrame:
