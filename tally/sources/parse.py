@@ -96,10 +96,21 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
     return classify_rating_lines(lines).select("line_id", "valid", "user_id", "item_id", "rating")
 
 
-def valid_ratings(lines: DataFrame) -> DataFrame:
-    """Typed rows of the valid rating lines only: line_id, user_id, item_id, rating."""
+def _fail_on_malformed(typed: DataFrame) -> DataFrame:
+    """Raise on the first malformed line (inside the filter, so pruning cannot drop it)."""
+    stop = F.raise_error(F.concat(F.lit("malformed line "), F.col("line_id").cast("string")))
+    return typed.where(F.when(F.col("valid"), F.lit(True)).otherwise(stop.cast("boolean")))
+
+
+def valid_ratings(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Typed rows of the valid rating lines: line_id, user_id, item_id, rating.
+
+    ``on_error="drop"`` skips malformed lines; ``"fail"`` stops the job at the first one.
+    """
     keep = [c for c in ("line_id", "line") if c in lines.columns]
-    return _typed_ratings(lines.select(*keep), keep).where("valid").select("line_id", "user_id", "item_id", "rating")
+    typed = _typed_ratings(lines.select(*keep), keep)
+    typed = _fail_on_malformed(typed) if on_error == "fail" else typed.where("valid")
+    return typed.select("line_id", "user_id", "item_id", "rating")
 
 
 def rating_quarantine(lines: DataFrame) -> DataFrame:
@@ -165,9 +176,15 @@ def explode_packed(classified: DataFrame) -> DataFrame:
     )
 
 
-def parse_packed_ratings(lines: DataFrame) -> DataFrame:
-    """One row per triple of each valid packed line: line_id, pos, user_id, item_id, rating."""
-    return explode_packed(classify_packed_lines(lines)).select("line_id", "pos", "user_id", "item_id", "rating")
+def parse_packed_ratings(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """One row per triple of each valid packed line: line_id, pos, user_id, item_id, rating.
+
+    ``on_error="drop"`` skips malformed lines; ``"fail"`` stops the job at the first one.
+    """
+    classified = classify_packed_lines(lines)
+    if on_error == "fail":
+        classified = _fail_on_malformed(classified)
+    return explode_packed(classified).select("line_id", "pos", "user_id", "item_id", "rating")
 
 
 def packed_quarantine(lines: DataFrame) -> DataFrame:
@@ -199,9 +216,14 @@ def classify_interaction_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_interactions(lines: DataFrame) -> DataFrame:
-    """One row per valid interaction line: line_id, user_id (text), item_id."""
-    return classify_interaction_lines(lines).where("valid").select("line_id", "user_id", "item_id")
+def parse_interactions(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """One row per valid interaction line: line_id, user_id (text), item_id.
+
+    ``on_error="drop"`` skips malformed lines; ``"fail"`` stops the job at the first one.
+    """
+    classified = classify_interaction_lines(lines)
+    classified = _fail_on_malformed(classified) if on_error == "fail" else classified.where("valid")
+    return classified.select("line_id", "user_id", "item_id")
 
 
 def interaction_quarantine(lines: DataFrame) -> DataFrame:

@@ -58,11 +58,14 @@ def key_value_lines(df: DataFrame, key: str | Column, value: str | Column | None
     return F.when(v.isNull(), k).otherwise(F.concat(k, F.lit("\t"), v))
 
 
-def write_text_lines(df: DataFrame, line: Column, path: str, order: list[Column | str] | None = None) -> None:
+def write_text_lines(
+    df: DataFrame, line: Column, path: str, order: list[str] | None = None, single_file: bool = False
+) -> None:
     """Write one text line per row into a new folder, in ``order`` when given.
 
     Ordered output is range-partitioned and sorted, so part files hold consecutive key
-    ranges in file-name order.
+    ranges in file-name order. ``single_file`` merges the sorted partitions, in order,
+    into one part file (the final write then runs in one task).
     """
     spark = df.sparkSession
     if path_exists(spark, path):
@@ -71,13 +74,23 @@ def write_text_lines(df: DataFrame, line: Column, path: str, order: list[Column
     out = df.select(line.alias("value"), *([c for c in order] if order else []))
     if order:
         out = out.orderBy(*order)
-    out.select("value").write.mode("errorifexists").text(staging)
+    out = out.select("value")
+    if single_file:
+        out = out.coalesce(1)
+    out.write.mode("errorifexists").text(staging)
     _publish(spark, staging, path)
 
 
-def write_key_values(df: DataFrame, path: str, key: str, value: str | Column | None, order: list[Column | str] | None = None) -> None:
+def write_key_values(
+    df: DataFrame,
+    path: str,
+    key: str,
+    value: str | Column | None,
+    order: list[str] | None = None,
+    single_file: bool = False,
+) -> None:
     """Write 'key TAB value' lines, ordered by ``order`` (default: the key)."""
-    write_text_lines(df, key_value_lines(df, key, value), path, order if order is not None else [key])
+    write_text_lines(df, key_value_lines(df, key, value), path, order if order is not None else [key], single_file)
 
 
 def write_table(df: DataFrame, path: str) -> None:

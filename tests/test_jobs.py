@@ -146,3 +146,23 @@ def test_filesystem_readers_split_large_files(spark, scratch):
     assert by_file["big.txt"] == {i + 1: f"line {i}" for i in range(20000)}
     raw = {r.path.rsplit("/", 1)[1]: bytes(r.content) for r in files.read_files(spark, folder).collect()}
     assert raw["big.txt"] == big.encode() and raw["small.txt"] == b"a\rb\r"
+
+
+def test_single_file_output_keeps_order(spark, scratch):
+    df = spark.createDataFrame([(k, k * 2) for k in range(50, 0, -1)], "k long, v long").repartition(5)
+    out = os.path.join(scratch, "one")
+    write_key_values(df, out, "k", "v", single_file=True)
+    parts = [n for n in os.listdir(out) if n.startswith("part-")]
+    assert len(parts) == 1
+    assert part_lines(out) == [f"{k}\t{k * 2}" for k in range(1, 51)]
+
+
+def test_fail_mode_stops_on_malformed_line(spark):
+    from pyspark.errors import PySparkException
+
+    from tally.sources import parse
+
+    good = lines_df(spark, ["1,2,3.0", "4,5,2.5"])
+    assert parse.valid_ratings(good, on_error="fail").count() == 2
+    with pytest.raises(PySparkException):
+        parse.valid_ratings(lines_df(spark, ["1,2,3.0", "oops"]), on_error="fail").count()
