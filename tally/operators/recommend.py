@@ -119,7 +119,17 @@ def _shared_items(table: LikeTable, users: DataFrame | None = None) -> DataFrame
     return joined.where(F.col("user_id") != F.col("neighbor_id")).select("user_id", "neighbor_id", "item_id")
 
 
+def _both_directions(df: DataFrame, a: str, b: str, value: str) -> DataFrame:
+    """Each (a, b, value) row also as (b, a, value), by a generator (no shuffle)."""
+    flipped = F.array(
+        F.struct(F.col(a).alias(a), F.col(b).alias(b), F.col(value).alias(value)),
+        F.struct(F.col(b).alias(a), F.col(a).alias(b), F.col(value).alias(value)),
+    )
+    return df.select(F.explode(flipped).alias("_p")).select("_p.*")
+
+
 def _pairs(table: LikeTable, users: DataFrame | None) -> DataFrame:
+    """Ordered neighbor pairs with their shared-item counts."""
     return _shared_items(table, users).groupBy("user_id", "neighbor_id").agg(F.count(F.lit(1)).alias("shared"))
 
 
@@ -197,12 +207,10 @@ def item_co_likes(like_rows: DataFrame) -> DataFrame:
 
 def similar_items(like_rows: DataFrame, k: int = 10) -> DataFrame:
     """For each liked item, the ``k`` items most often co-liked: item_id, similar_id, co, rank."""
-    pairs = item_co_likes(like_rows)
-    both = pairs.select(
+    pairs = item_co_likes(like_rows).select(
         F.col("item_a").alias("item_id"), F.col("item_b").alias("similar_id"), F.col("users").alias("co")
-    ).unionByName(
-        pairs.select(F.col("item_b").alias("item_id"), F.col("item_a").alias("similar_id"), F.col("users").alias("co"))
     )
+    both = _both_directions(pairs, "item_id", "similar_id", "co")
     return top_k_per_group(both, ["item_id"], k, [F.desc("co"), F.asc("similar_id")])
 
 
