@@ -9,6 +9,7 @@ from tally.operators.interactions import users_by_item
 from tally.sources import parse
 from tests.conftest import lines_df
 
+# All inputs below are made up for these tests, including the malformed lines.
 TEXT = ["the cat saw The cat,", "", "  the\tdog  saw", "a\vb"]
 
 READINGS = ["7", "Jan 31 45", "Feb 28 Mar 50", "61", "Jan 40 -5 99", "Apr 12.5", "New York 80"]

@@ -78,6 +78,7 @@ def test_stopped_write_leaves_no_visible_output(spark, scratch):
 def test_upsert_is_idempotent_and_keeps_newest(spark, scratch):
     import datetime as dt
 
+    # Made-up rating events for the test.
     t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     ev = spark.createDataFrame(
         [
@@ -97,6 +98,7 @@ def test_upsert_is_idempotent_and_keeps_newest(spark, scratch):
 
 
 def test_file_table_readers(spark, scratch):
+    # Made-up files for the test: paths, a binary blob and deliberately invalid UTF-8.
     blob = bytes(range(256)) * 20
     rows = [
         ("hdfs://nn:8020/landing/a.csv", b"1,2,3\r\n4,5,6\r\n"),
