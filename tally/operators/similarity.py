@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.operators.skew import grid_join, hot_key_grid
+from tally.session import shared_dir
 
 DEFAULT_BANDS = 20
 DEFAULT_ROWS = 3
@@ -35,7 +36,9 @@ def band_candidates(signatures: DataFrame, bands: int, rows: int) -> DataFrame:
     buckets = keyed.groupBy("user_id", "band").agg(
         F.xxhash64(F.sort_array(F.collect_list(F.struct("k", "h")))).alias("bucket")
     )
-    keyed = buckets.select("user_id", F.struct("band", "bucket").alias("slot"))
+    # One row per (user, band); checkpointed because the hot-slot check and the join
+    # both read it.
+    keyed = buckets.select("user_id", F.struct("band", "bucket").alias("slot")).checkpoint()
     a = keyed.withColumnRenamed("user_id", "user_a")
     b = keyed.withColumnRenamed("user_id", "user_b")
     # A slot shared by very many users is spread over a grid of tasks.
@@ -61,7 +64,9 @@ def exact_jaccard(candidates: DataFrame, like_set: DataFrame) -> DataFrame:
 
 def similar_users(like_rows: DataFrame, min_similarity: float = 0.45, bands: int = DEFAULT_BANDS, rows: int = DEFAULT_ROWS) -> DataFrame:
     """Pairs user_a < user_b with Jaccard similarity of liked-item sets at least ``min_similarity``."""
-    like_set = like_rows.select("user_id", "item_id").distinct()
+    shared_dir(like_rows.sparkSession)
+    # Parsed once: the signature, bucket and verification steps all read this checkpoint.
+    like_set = like_rows.select("user_id", "item_id").distinct().checkpoint()
     signatures = minhash_signatures(like_set, bands * rows)
     candidates = band_candidates(signatures, bands, rows)
     return exact_jaccard(candidates, like_set).where(F.col("similarity") >= F.lit(min_similarity))
