@@ -24,8 +24,12 @@ def widen_narrow_scan(df: DataFrame, tasks: int | None = None) -> DataFrame:
     but not deterministic; Catalyst therefore keeps later filters above the exchange
     instead of moving them back into the single scan task.
     """
-    target = tasks or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = tasks or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    if current >= target:
         return df
     spread = df.repartition(target)
     placed = F.spark_partition_id() >= 0
