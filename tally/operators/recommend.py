@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.operators.components import connected_components
 from tally.operators.ordering import top_k_per_group
 from tally.operators.skew import grid_join, hot_key_grid
 from tally.session import shared_dir
@@ -217,30 +218,16 @@ def similar_items(like_rows: DataFrame, k: int = 10) -> DataFrame:
 def like_graph_components(like_rows: DataFrame) -> DataFrame:
     """Connected components of users linked by shared liked items: user_id, component, size.
 
-    Labels propagate over the user-item bipartite graph: every item takes the smallest
-    label among its users, every user the smallest label among its items, until no
-    label changes. Each round is a pair of partitioned aggregates (partial aggregation
-    absorbs popular items and heavy users), and the labels are checkpointed to the
-    shared folder so the plan does not grow with the number of rounds.
+    Two users who like one item are linked. Every user is linked to the smallest user of
+    each item they like, which gives the same components as linking all pairs, with one
+    link per (user, item).
     """
-    spark = like_rows.sparkSession
-    shared_dir(spark)
-    edges = like_rows.select("user_id", "item_id").distinct().checkpoint()
-    labels = edges.select("user_id").distinct().withColumn("component", F.col("user_id")).checkpoint()
-    while True:
-        item_labels = edges.join(labels, "user_id").groupBy("item_id").agg(F.min("component").alias("component"))
-        updated = edges.join(item_labels, "item_id").groupBy("user_id").agg(F.min("component").alias("component"))
-        updated = updated.checkpoint()
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), "user_id")
-            .where(F.col("n.component") != F.col("o.component"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            break
+    pairs = like_rows.select("user_id", "item_id").distinct()
+    first = pairs.groupBy("item_id").agg(F.min("user_id").alias("first_user"))
+    links = pairs.join(first, "item_id").select("user_id", "first_user")
+    found = connected_components(links, "user_id", "first_user").withColumnRenamed("node", "user_id")
+    labels = pairs.select("user_id").distinct().join(found, "user_id", "left")
+    labels = labels.select("user_id", F.coalesce("component", "user_id").alias("component"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("user_id", "component", "size")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -37,8 +37,9 @@ def build_session(app_name: str = "tally", master: str | None = None, shuffle_pa
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide working folder: the session's checkpoint folder.
 
-    When the session names none, a fresh local folder is created and registered as the
-    checkpoint folder, so later calls in the same session agree.
+    A local session that names none gets a fresh local folder, registered as the
+    checkpoint folder so that later calls agree. On a cluster a missing setting is an
+    error: a folder on one machine is not visible to the others.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,11 +47,29 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not is_single_machine(sc.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="tally-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def is_single_machine(master: str) -> bool:
+    """True for masters that run everything in one process (``local``, ``local[8]``)."""
+    return master == "local" or master.startswith("local[")
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A path under the shared folder that no earlier run has used."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def save_and_reread(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and return the table read back.
+
+    Cuts the lineage at a point that survives lost executors, and lets several later
+    steps read only the columns they need without computing ``df`` again.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
