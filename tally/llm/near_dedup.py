@@ -41,8 +41,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS = 40
 BAND_HASHES = 6
-SAMPLE_BITS = 12  # 4,096 hash ranges, one MinHash sample from each
-SKETCH_BITS = 2_048
+SAMPLE_BITS = 16  # 65,536 hash ranges, one MinHash sample from each
+SKETCH_BITS = 4_096
 # Members of a bucket that meet in one comparison cell.
 CELL = 1_024
 _DEVIATIONS = 5.0
