@@ -115,7 +115,7 @@ def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of a logistic curve, by Newton's method with a slight pull to 0."""
     share = (y.sum() + 1) / (len(y) + 2)
     slope, intercept = 0.0, math.log(share / (1 - share))
-    if y.min(initial=1) == y.max(initial=0):
+    if len(np.unique(y)) < 2:
         return slope, intercept
     scale = x.std() or 1.0
     design = np.stack([x / scale, np.ones(len(x))], axis=1)

@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,7 @@ PASSAGE_WORDS = 256
 # Consecutive passages share this many words; longer items are indexed in parts of so many.
 PART_WORDS = 64
 ITEMS_PER_INDEX = 20_000
-_BLOCK = 8
+_BLOCK = 2
 _K1, _B = 1.2, 0.75
 _LEAKS = "array<struct<item_id:string,score:double,question_overlap:double,answer_overlap:double>>"
 
@@ -106,7 +107,10 @@ class ItemIndex:
         spread = Counter(word for entry in entries for word in entry)
         mean = sum(sum(e.values()) for e in entries) / max(len(entries), 1)
         self.words = {word: i for i, word in enumerate(spread)}
-        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+        # Each entry's words and their parts of its score; unused places have part 0.
+        padded = -(-len(entries) // _BLOCK) * _BLOCK
+        self.entry_words = np.zeros((padded, PART_WORDS), np.int32)
+        self.entry_parts = np.zeros((padded, PART_WORDS), np.float32)
         blocks: dict[int, dict[int, float]] = defaultdict(dict)
         for at, entry in enumerate(entries):
             norm = _K1 * (1 - _B + _B * sum(entry.values()) / mean)
@@ -115,19 +119,19 @@ class ItemIndex:
             tf = np.array(list(entry.values()), np.float64)
             score = idf * tf * (_K1 + 1) / (tf + norm)
             score /= score.sum()
-            self.parts.append((ids, score))
+            self.entry_words[at, : len(ids)] = ids
+            self.entry_parts[at, : len(ids)] = score
             for word, part in zip(ids.tolist(), score.tolist(), strict=True):
                 blocks[word][at // _BLOCK] = max(part, blocks[word].get(at // _BLOCK, 0.0))
         self.blocks = [(np.array(list(blocks[w]), np.int64), np.array(list(blocks[w].values()))) for w in range(len(self.words))]
         self.most = np.array([x.max() for _, x in self.blocks])
-        self.n_blocks = -(-len(entries) // _BLOCK)
+        self.n_blocks = padded // _BLOCK
         self.present = np.zeros(len(self.words), bool)
 
     def leaks(self, text: str) -> list[dict]:
         """The items that a whole text contains."""
         words = words_of(text)
-        lookup = self.words.get
-        ids = np.fromiter((lookup(w, -1) for w in words), np.int64, len(words))
+        ids = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
         best: dict[int, float] = {}
         for start in range(0, max(len(ids) - PART_WORDS, 1), PASSAGE_WORDS - PART_WORDS):
             passage = np.unique(ids[start : start + PASSAGE_WORDS])
@@ -147,16 +151,16 @@ class ItemIndex:
         rest = together[weak - 1] if weak else 0.0
         strong = [self.blocks[w] for w in words[order[weak:]].tolist()]
         bound = np.bincount(np.concatenate([b for b, _ in strong]), np.concatenate([x for _, x in strong]), self.n_blocks)
-        found = []
+        blocks = np.flatnonzero((bound > 0) & (bound + rest >= MIN_SCORE))
+        if not len(blocks):
+            return []
+        entries = (blocks[:, None] * _BLOCK + np.arange(_BLOCK)).ravel()
         self.present[words] = True
-        for block in np.flatnonzero((bound > 0) & (bound + rest >= MIN_SCORE)).tolist():
-            for entry in range(block * _BLOCK, min((block + 1) * _BLOCK, len(self.parts))):
-                ids, parts = self.parts[entry]
-                score = float(parts[self.present[ids]].sum())
-                if score >= MIN_SCORE:
-                    found.append((entry, score))
+        scores = (self.entry_parts[entries] * self.present[self.entry_words[entries]]).sum(axis=1)
         self.present[words] = False
-        return found
+        # A hair below the threshold, as parts are stored with seven digits.
+        reached = np.flatnonzero(scores >= MIN_SCORE - 1e-6)
+        return list(zip(entries[reached].tolist(), scores[reached].tolist(), strict=True))
 
     def _confirmed(self, text: str, words: list[bytes], best: dict[int, float]) -> list[dict]:
         runs = shingle_set(text, OVERLAP_WORDS, self.hashes)
