@@ -3,9 +3,9 @@
 The benchmark is the indexed side, and every passage of every document is a query. An
 item's BM25 score is divided by what it would score against itself, so that one threshold
 fits short and long items. The index keeps, for each word, its largest part in any score,
-and the same for each small block of items. Words whose largest parts together stay under
-the threshold cannot make a match alone; only blocks that hold one of the other words, and
-whose largest parts reach the threshold, are scored. That leaves out no item above it.
+and the same for each small block of items. Words whose largest parts together stay far
+under the threshold cannot make a match alone; only blocks that hold one of the other words,
+and whose largest parts reach the threshold, are scored. That leaves out no item above it.
 
 Items found this way are confirmed in the whole document: question and answer must both be
 there, by their runs of three words.
@@ -30,6 +30,9 @@ from tally.llm.shingles import WordHashes, shingle_set, words_of
 
 MIN_SCORE = 0.5
 MIN_OVERLAP = 0.5
+# The commonest words are not looked up as long as all of them together stay under this part
+# of the threshold.
+WEAK = 0.1
 OVERLAP_WORDS = 3
 PASSAGE_WORDS = 256
 # Consecutive passages share this many words; longer items are indexed in parts of so many.
@@ -123,8 +126,13 @@ class ItemIndex:
             self.entry_parts[at, : len(ids)] = score
             for word, part in zip(ids.tolist(), score.tolist(), strict=True):
                 blocks[word][at // _BLOCK] = max(part, blocks[word].get(at // _BLOCK, 0.0))
-        self.blocks = [(np.array(list(blocks[w]), np.int64), np.array(list(blocks[w].values()))) for w in range(len(self.words))]
-        self.most = np.array([x.max() for _, x in self.blocks])
+        # The blocks of all words one after the other, with the largest part in each.
+        lists = [blocks[w] for w in range(len(self.words))]
+        self.lengths = np.array([len(x) for x in lists], np.int64)
+        self.starts = self.lengths.cumsum() - self.lengths
+        self.block_ids = np.array([b for x in lists for b in x], np.int64)
+        self.block_most = np.array([m for x in lists for m in x.values()], np.float64)
+        self.most = np.array([max(x.values()) for x in lists])
         self.n_blocks = padded // _BLOCK
         self.present = np.zeros(len(self.words), bool)
 
@@ -147,10 +155,13 @@ class ItemIndex:
             return []
         order = most.argsort()
         together = most[order].cumsum()
-        weak = int(np.searchsorted(together, MIN_SCORE))
+        weak = int(np.searchsorted(together, WEAK * MIN_SCORE))
         rest = together[weak - 1] if weak else 0.0
-        strong = [self.blocks[w] for w in words[order[weak:]].tolist()]
-        bound = np.bincount(np.concatenate([b for b, _ in strong]), np.concatenate([x for _, x in strong]), self.n_blocks)
+        strong = words[order[weak:]]
+        lengths = self.lengths[strong]
+        ends = lengths.cumsum()
+        at = np.arange(ends[-1]) + np.repeat(self.starts[strong] - ends + lengths, lengths)
+        bound = np.bincount(self.block_ids[at], self.block_most[at], self.n_blocks)
         blocks = np.flatnonzero((bound > 0) & (bound + rest >= MIN_SCORE))
         if not len(blocks):
             return []
