@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 # The five delimiter characters: space, tab, line feed, carriage return, form feed.
 TOKEN_PATTERN = r"[^ \t\n\r\f]+"
 
+# \z, unlike $, does not match before a final line terminator.
 # A reading is ASCII digits only; the signed form also takes one leading '-' or '+'.
-DIGITS_PATTERN = r"^[0-9]+$"
-SIGNED_DIGITS_PATTERN = r"^[+-]?[0-9]+$"
+DIGITS_PATTERN = r"\A[0-9]+\z"
+SIGNED_DIGITS_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def tokens(line: Column | str) -> Column:

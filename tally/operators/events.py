@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.numbers import utc_day
@@ -76,6 +76,39 @@ def daily_rating_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def item_rating_trend(events: DataFrame) -> DataFrame:
+    """How each item's reception changes: item_id, month (first day, UTC), ratings, mean_rating."""
+    r = F.col("rating")
+    ev = unique_events(events.where(F.col("rated_at").isNotNull() & r.isNotNull() & ~F.isnan(r)))
+    month = F.trunc(utc_day("rated_at"), "month")
+    return ev.groupBy("item_id", month.alias("month")).agg(F.count(F.lit(1)).alias("ratings"), F.avg(r).alias("mean_rating"))
+
+
+def user_rating_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each user's rating sessions: user_id, session_start, session_end, length_seconds, events.
+
+    A session ends when more than ``gap_minutes`` pass without an event. Sessions are found
+    within each day of a user and then joined across days, so that no window holds more than
+    a day of one account's events, or one row for each of its sessions.
+    """
+    ev = unique_events(events.where("user_id is not null and rated_at is not null"))
+    gap = gap_minutes * 60 * 1_000_000
+    begins = lambda before: F.when(F.unix_micros("first") - F.unix_micros(before) <= gap, 0).otherwise(1)
+
+    def joined(rows: DataFrame, *keys: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("first", "last")
+        marked = rows.withColumn("begins", begins(F.lag("last").over(order)))
+        numbered = marked.withColumn("session", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        return numbered.groupBy(*keys, "session").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events")).drop("session")
+
+    moments = ev.groupBy("user_id", F.col("rated_at").alias("first")).agg(F.count(F.lit(1)).alias("events"))
+    within = joined(moments.withColumn("last", F.col("first")).withColumn("day", utc_day("first")), "user_id", "day")
+    length = (F.unix_micros("last") - F.unix_micros("first")) / F.lit(1e6)
+    return joined(within.drop("day"), "user_id").select(
+        "user_id", F.col("first").alias("session_start"), F.col("last").alias("session_end"), length.alias("length_seconds"), "events"
+    )
+
+
 def top_items_with_titles(events: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best-scored items with their catalog titles (null when not in the catalog)."""
     best = top_k(item_scores(events), k, [F.desc("rating"), F.asc("item_id")])
@@ -127,10 +160,12 @@ __all__ = [
     "approx_distinct_users",
     "current_ratings",
     "daily_rating_counts",
+    "item_rating_trend",
     "merge_current",
     "top_items_per_genre",
     "top_items_with_titles",
     "unique_events",
     "unknown_item_events",
+    "user_rating_sessions",
     "validation_problems",
 ]

@@ -4,8 +4,10 @@ A window with ORDER BY and no PARTITION BY runs in one task over the whole input
 number rows in a global order we instead range-partition and sort (Spark samples the
 key to pick balanced bounds), number rows inside each partition with
 ``monotonically_increasing_id`` (which counts up in row order within a partition), and
-add the row counts of all earlier partitions. The offsets table has one row per
-partition, so broadcasting it is bounded by the partition count, not by the data.
+add the row counts of all earlier partitions. The partitioned rows are written once, as a
+checkpoint: planned twice, for the counts and for the rows, Spark could cut the ranges
+differently each time. The offsets table has one row per partition, so broadcasting it is
+bounded by the partition count, not by the data.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.session import shared_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -23,7 +27,8 @@ def global_row_number(df: DataFrame, order: list[Column | str], name: str = "pos
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
-    tagged = ranged.sortWithinPartitions(*cols).withColumn("_rid", F.monotonically_increasing_id())
+    shared_dir(df.sparkSession)
+    tagged = ranged.sortWithinPartitions(*cols).withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_rid"), 33)).withColumn(
         "_local", F.col("_rid").bitwiseAND(F.lit(_LOW_BITS))
     )

@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.operators.ordering import top_k, top_k_per_group
-
-DEFAULT_BUCKETS = 64
+from tally.session import shared_dir
 
 
 def eligible(ratings: DataFrame) -> Column:
@@ -67,25 +66,22 @@ def top_items_per_user(ratings: DataFrame, k: int = 10) -> DataFrame:
     return top_k_per_group(scores, ["user_id"], k, [F.desc("rating"), F.asc("item_id")])
 
 
-def running_best_item(ratings: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def running_best_item(ratings: DataFrame) -> DataFrame:
     """For each user in id order, the best eligible rating of any user with an id up to theirs.
 
     A single ordered window would run in one task. Instead users are reduced to one row
-    each, cut into ``buckets`` contiguous id ranges (bounds from an approximate quantile
-    sketch), and the running minimum runs inside each range; the best of all earlier
-    ranges comes from a table with one row per range and is merged in. Users whose
-    ratings are all ineligible still get a row, null until an eligible rating exists.
+    each and range-partitioned by id, and the running minimum runs inside each range; the
+    best of all earlier ranges comes from a table with one row per range and is merged in.
+    Users whose ratings are all ineligible still get a row, null until an eligible rating
+    exists. The ranges are written once, as a checkpoint, so that all steps see the same.
     """
     users = ratings.where(F.col("user_id").isNotNull())
     best_key = F.when(
         eligible(users), F.struct((-F.col("rating")).alias("neg"), F.col("user_id").alias("uid"), F.col("item_id").alias("iid"))
     )
+    shared_dir(ratings.sparkSession)
     per_user = users.groupBy("user_id").agg(F.min(best_key).alias("best"))
-    bounds = sorted(set(per_user.approxQuantile("user_id", [i / buckets for i in range(1, buckets)], 0.001)))
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + F.when(F.col("user_id") > F.lit(int(b)), 1).otherwise(0)
-    per_user = per_user.withColumn("bucket", bucket.cast("int"))
+    per_user = per_user.repartitionByRange("user_id").withColumn("bucket", F.spark_partition_id()).checkpoint()
     inside = Window.partitionBy("bucket").orderBy("user_id").rowsBetween(Window.unboundedPreceding, 0)
     running = per_user.withColumn("run", F.min("best").over(inside))
     range_best = per_user.groupBy("bucket").agg(F.min("best").alias("rb"))

@@ -27,18 +27,13 @@ from pyspark.sql import functions as F
 
 from tally.operators.components import connected_components
 from tally.operators.ordering import top_k_per_group
-from tally.operators.skew import grid_join, hot_key_grid
+from tally.operators.skew import grid_join
 from tally.session import shared_dir
 
 LIKE_THRESHOLD = 3.0
 # Largest like table (rows of distinct liked (user, item)) that is broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
 
-LIKES_SQL = """
-SELECT line_id, user_id, item_id FROM ratings
-WHERE rating >= 3.0 AND NOT isnan(rating)
-"""
-
 
 def likes(ratings: DataFrame, threshold: float = LIKE_THRESHOLD) -> DataFrame:
     """Rating rows at or above ``threshold`` (NaN never counts): line_id, user_id, item_id."""
@@ -47,11 +42,6 @@ def likes(ratings: DataFrame, threshold: float = LIKE_THRESHOLD) -> DataFrame:
     return ratings.where(r.isNotNull() & (r >= F.lit(threshold)) & ~F.isnan(r)).select(*keep)
 
 
-def like_counts(like_rows: DataFrame) -> DataFrame:
-    """Like lines per (user, item): user_id, item_id, likes."""
-    return like_rows.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("likes"))
-
-
 def likes_by_user(like_rows: DataFrame) -> DataFrame:
     """Each user's liked items, repeats kept, ascending: user_id, item_ids."""
     return like_rows.groupBy("user_id").agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"))
@@ -65,7 +55,6 @@ def distinct_users(ratings: DataFrame) -> DataFrame:
 # Aggregation keys held by one task of the user-partitioned plan; small hash maps stay
 # in cache, so the plan uses more, smaller tasks as users and items grow.
 KEYS_PER_TASK = 50_000
-MAX_TASKS = 8_192
 
 
 class LikeTable:
@@ -99,7 +88,7 @@ class LikeTable:
         spark = self.counts.sparkSession
         wanted = -(-self.keys * max(self.keys, self.others) // KEYS_PER_TASK)
         floor = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        return int(min(max(wanted, floor), MAX_TASKS))
+        return int(max(wanted, floor))
 
 
 def _shared_items(table: LikeTable, users: DataFrame | None = None) -> DataFrame:
@@ -116,7 +105,7 @@ def _shared_items(table: LikeTable, users: DataFrame | None = None) -> DataFrame
         # A fixed task count is not merged away by adaptive execution.
         joined = left.repartition(table.tasks(), "user_id").join(F.broadcast(right), "item_id")
     else:
-        joined = grid_join(left, right, "item_id", "user_id", "neighbor_id", hot_key_grid(like_set, "item_id"))
+        joined = grid_join(left, right, "item_id", "user_id", "neighbor_id")
     return joined.where(F.col("user_id") != F.col("neighbor_id")).select("user_id", "neighbor_id", "item_id")
 
 
@@ -154,7 +143,7 @@ def _expanded(table: LikeTable, users: DataFrame | None) -> DataFrame:
         # per task instead of two.
         pairs = pairs.repartition(table.tasks(), "user_id")
         return pairs.join(F.broadcast(right), "neighbor_id")
-    return grid_join(pairs, right, "neighbor_id", "user_id", "item_id", hot_key_grid(right, "neighbor_id"))
+    return grid_join(pairs, right, "neighbor_id", "user_id", "item_id")
 
 
 def neighbor_candidates(like_rows: DataFrame, users: DataFrame | None = None) -> DataFrame:
@@ -200,7 +189,7 @@ def item_co_likes(like_rows: DataFrame) -> DataFrame:
     if table.small:
         joined = left.repartition(table.tasks(), "item_a").join(F.broadcast(right), "user_id")
     else:
-        joined = grid_join(left, right, "user_id", "item_a", "item_b", hot_key_grid(like_set, "user_id"))
+        joined = grid_join(left, right, "user_id", "item_a", "item_b")
     return joined.where(F.col("item_a") < F.col("item_b")).groupBy("item_a", "item_b").agg(
         F.count(F.lit(1)).alias("users")
     )

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.operators.skew import grid_join, hot_key_grid
+from tally.operators.skew import grid_join
 from tally.session import shared_dir
 
 DEFAULT_BANDS = 20
@@ -42,7 +42,7 @@ def band_candidates(signatures: DataFrame, bands: int, rows: int) -> DataFrame:
     a = keyed.withColumnRenamed("user_id", "user_a")
     b = keyed.withColumnRenamed("user_id", "user_b")
     # A slot shared by very many users is spread over a grid of tasks.
-    pairs = grid_join(a, b, "slot", "user_a", "user_b", hot_key_grid(keyed, "slot"))
+    pairs = grid_join(a, b, "slot", "user_a", "user_b")
     return pairs.where(F.col("user_a") < F.col("user_b")).select("user_a", "user_b").distinct()
 
 

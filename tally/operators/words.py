@@ -7,21 +7,14 @@ which is the combiner pattern done by Catalyst.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions.text import tokens
 from tally.operators.ordering import global_row_number, top_k
 
-WORD_COUNT_SQL = """
-SELECT token AS word, count(*) AS n
-FROM (SELECT unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS token FROM text_lines)
-GROUP BY token
-"""
-
 
 def tokenize(lines: DataFrame, text: str = "line") -> DataFrame:
     """One row per token: line_id, pos (0-based within the line) and token."""
@@ -50,40 +43,15 @@ def sort_by_key(counts: DataFrame, key: str = "word") -> DataFrame:
     return global_row_number(counts, [F.asc(key)], name="position")
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    """Fold one partition's words into at most ``capacity`` counters.
+def approx_top_words(lines: DataFrame, support: float = 0.001, counters: int = 100_000, text: str = "line") -> DataFrame:
+    """Words that make up about ``support`` of all tokens or more, with approximate counts: word, n.
 
-    Each batch is counted exactly, merged into the summary, and when more than
-    ``capacity`` words remain every counter is lowered by the (capacity+1)-th largest
-    count. Counts never exceed the truth and fall short by at most n / (capacity + 1)
-    for the n tokens of the partition.
+    Each task keeps a summary of at most ``counters`` frequent words, and the summaries are
+    merged. A count is off by at most 3.5 / ``counters`` of all tokens. Words from nine
+    tenths of ``support`` on are reported, so none at or above it is missed.
     """
-    summary = pd.Series(dtype="int64")
-    seen = 0
-    for batch in batches:
-        words = batch["word"]
-        seen += len(words)
-        summary = summary.add(words.value_counts(), fill_value=0).astype("int64")
-        if len(summary) > capacity:
-            cut = summary.nlargest(capacity + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    out = pd.DataFrame({"word": summary.index.astype(object), "n": summary.to_numpy(dtype="int64")})
-    yield out
-
-
-def approx_top_words(lines: DataFrame, support: float = 0.001, error: float = 0.0001, text: str = "line") -> DataFrame:
-    """Frequent tokens with approximate counts from mergeable bounded summaries.
-
-    Each partition keeps at most ``ceil(1/error)`` counters (Misra-Gries); summaries are
-    summed per word across partitions, so every estimate is low by at most ``error * N``
-    for N tokens in total. Words whose estimate reaches ``(support - error) * N`` are
-    reported: every word at or above ``support * N`` is included, and none below
-    ``(support - 2 * error) * N``.
-    """
-    capacity = int(round(1.0 / error))
-    words = lines.select(F.explode(tokens(text)).alias("word"))
-    total = lines.select(F.sum(F.size(tokens(text))).alias("n")).first()["n"] or 0
-    summaries = words.mapInPandas(lambda it: _misra_gries(it, capacity), schema="word string, n long")
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
-    threshold = (support - error) * total
-    return merged.where(F.col("n") >= F.lit(threshold)).select("word", F.col("n").cast("long").alias("n"))
+    found = lines.select(F.explode(tokens(text)).alias("word")).agg(
+        F.expr(f"approx_top_k(word, {math.ceil(2 / support)}, {counters})").alias("top"), F.count(F.lit(1)).alias("total")
+    )
+    top = found.select("total", F.explode("top").alias("t"))
+    return top.where(F.col("t.count") >= F.lit(0.9 * support) * F.col("total")).select(F.col("t.item").alias("word"), F.col("t.count").cast("long").alias("n"))

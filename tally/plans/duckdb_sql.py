@@ -305,6 +305,27 @@ SELECT CAST(rated_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS events, cou
        avg(rating) FILTER (WHERE NOT isnan(rating)) AS mean_rating
 FROM e GROUP BY 1"""
 
+MONTHLY_ITEM_RATINGS = """
+WITH e AS (SELECT DISTINCT * FROM rating_log WHERE rated_at IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating))
+SELECT item_id, CAST(date_trunc('month', rated_at AT TIME ZONE 'UTC') AS DATE) AS month, count(*) AS ratings, avg(rating) AS mean_rating
+FROM e GROUP BY 1, 2"""
+
+RATING_SESSIONS = """
+WITH e AS (SELECT DISTINCT * FROM rating_log WHERE user_id IS NOT NULL AND rated_at IS NOT NULL),
+b AS (SELECT *, coalesce(rated_at - lag(rated_at) OVER w > INTERVAL 30 MINUTE, true) AS begins
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY rated_at)),
+s AS (SELECT *, sum(CAST(begins AS INT)) OVER (PARTITION BY user_id ORDER BY rated_at, begins DESC, event_id ROWS UNBOUNDED PRECEDING) AS session FROM b)
+SELECT user_id, min(rated_at) AS session_start, max(rated_at) AS session_end,
+       (epoch_us(max(rated_at)) - epoch_us(min(rated_at))) / 1e6 AS length_seconds, count(*) AS events
+FROM s GROUP BY user_id, session"""
+
+LINES_WITHOUT_READING = r"""
+WITH l AS (SELECT *, len(list_filter(regexp_extract_all(line, '[^ \t\n\r\f]+'), lambda t: regexp_full_match(t, '[0-9]+'))) = 0 AS silent FROM reading_lines),
+n AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY line_no, line_id)
+              - row_number() OVER (PARTITION BY source, silent ORDER BY line_no, line_id) AS gap FROM l)
+SELECT arg_min(line_id, (line_no, line_id)) AS first_line_id, source, min(line_no) AS first_line, max(line_no) AS last_line, count(*) AS lines
+FROM n WHERE silent GROUP BY source, gap"""
+
 EVENT_PROBLEMS = """
 WITH e AS (SELECT DISTINCT * FROM rating_log),
 p AS (
@@ -442,6 +463,9 @@ EXPECTED: dict[str, str] = {
     "top_items_per_genre": TOP_TEN_ITEMS_PER_GENRE,
     "unknown_item_ratings": EVENTS_OF_UNKNOWN_ITEMS,
     "daily_rating_counts": DAILY_EVENT_COUNTS,
+    "item_rating_trend": MONTHLY_ITEM_RATINGS,
+    "user_rating_sessions": RATING_SESSIONS,
+    "reading_gaps_per_source": LINES_WITHOUT_READING,
     "rating_log_validation": EVENT_PROBLEMS,
     "rating_log_upsert": CURRENT_RATINGS,
     "read_files": FILES_UNDER_LANDING,

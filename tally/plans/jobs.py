@@ -18,6 +18,8 @@ from tally.operators.events import current_ratings, merge_current, validation_pr
 from tally.operators.interactions import users_by_item
 from tally.sources import parse
 from tally.sources.sinks import (
+    OutputExistsError,
+    path_exists,
     read_latest_version,
     write_key_values,
     write_table,
@@ -27,6 +29,16 @@ from tally.sources.sinks import (
 )
 
 
+def _set_aside(classified: DataFrame, out: str, quarantine: str) -> None:
+    """Write the malformed lines to ``quarantine``, unless the job's output exists.
+
+    A quarantine that a stopped run has left is complete and is used again.
+    """
+    if path_exists(classified.sparkSession, out):
+        raise OutputExistsError(out)
+    write_table_once(classified.where(~F.col("valid")).select(*parse.LINE_COLUMNS, "reason"), quarantine)
+
+
 def word_frequency_job(lines: DataFrame, out: str) -> DataFrame:
     """Count whitespace tokens and write 'word TAB n' lines ordered by word."""
     counts = words.word_count(lines)
@@ -44,7 +56,7 @@ def max_reading_job(lines: DataFrame, out: str) -> DataFrame:
 def best_item_per_user_job(lines: DataFrame, out: str, quarantine: str) -> DataFrame:
     """Each user's best item from rating lines; malformed lines go to the quarantine table."""
     classified = parse.classify_rating_lines(lines)
-    write_table(classified.where(~F.col("valid")).select(*parse.LINE_COLUMNS, "reason"), quarantine)
+    _set_aside(classified, out, quarantine)
     good = classified.where("valid").select("line_id", "user_id", "item_id", "rating")
     best = ranking.best_item_per_user(good)
     write_key_values(best, out, "user_id", "item_id")
@@ -54,7 +66,7 @@ def best_item_per_user_job(lines: DataFrame, out: str, quarantine: str) -> DataF
 def best_rating_job(lines: DataFrame, out: str, quarantine: str) -> DataFrame:
     """The single best rating with the user who gave it, written as 'user TAB item'."""
     classified = parse.classify_rating_lines(lines)
-    write_table(classified.where(~F.col("valid")).select(*parse.LINE_COLUMNS, "reason"), quarantine)
+    _set_aside(classified, out, quarantine)
     best = ranking.best_rating(classified.where("valid").select("user_id", "item_id", "rating"))
     write_key_values(best, out, "user_id", "item_id")
     return best
@@ -63,7 +75,7 @@ def best_rating_job(lines: DataFrame, out: str, quarantine: str) -> DataFrame:
 def top_ten_per_user_job(lines: DataFrame, out: str, quarantine: str, k: int = 10) -> DataFrame:
     """Each user's ``k`` best distinct items from packed lines, written in rank order per user."""
     classified = parse.classify_packed_lines(lines)
-    write_table(classified.where(~F.col("valid")).select(*parse.LINE_COLUMNS, "reason"), quarantine)
+    _set_aside(classified, out, quarantine)
     triples = parse.explode_packed(classified)
     best = ranking.top_items_per_user(triples, k)
     write_key_values(best, out, "user_id", "item_id", order=["user_id", "rank"])
@@ -89,7 +101,7 @@ def top_ten_items_job(lines: DataFrame, out: str, k: int = 10) -> DataFrame:
 def users_of_item_job(lines: DataFrame, out: str, quarantine: str) -> DataFrame:
     """Each item's users, written as 'item TAB users joined by commas' ordered by item."""
     classified = parse.classify_interaction_lines(lines)
-    write_table(classified.where(~F.col("valid")).select(*parse.LINE_COLUMNS, "reason"), quarantine)
+    _set_aside(classified, out, quarantine)
     index = users_by_item(classified.where("valid").select("line_id", "user_id", "item_id"))
     write_key_values(index, out, "item_id", F.array_join("user_ids", ","))
     return index
@@ -98,7 +110,7 @@ def users_of_item_job(lines: DataFrame, out: str, quarantine: str) -> DataFrame:
 def recommendation_job(lines: DataFrame, out: str, quarantine: str) -> DataFrame:
     """Neighbor recommendations, one 'user TAB item' line per supporting like, unordered."""
     classified = parse.classify_rating_lines(lines)
-    write_table(classified.where(~F.col("valid")).select(*parse.LINE_COLUMNS, "reason"), quarantine)
+    _set_aside(classified, out, quarantine)
     like_rows = recommend.likes(classified.where("valid").select("line_id", "user_id", "item_id", "rating"))
     bag = recommend.recommend(like_rows)
     write_text_lines(bag, F.concat_ws("\t", F.col("user_id").cast("string"), F.col("item_id").cast("string")), out)
@@ -108,7 +120,7 @@ def recommendation_job(lines: DataFrame, out: str, quarantine: str) -> DataFrame
 def unpack_ratings_job(lines: DataFrame, out: str, quarantine: str) -> DataFrame:
     """Rewrite packed lines as one 'user,item,rating' line per triple, fields as trimmed."""
     classified = parse.classify_packed_lines(lines)
-    write_table(classified.where(~F.col("valid")).select(*parse.LINE_COLUMNS, "reason"), quarantine)
+    _set_aside(classified, out, quarantine)
     triples = parse.explode_packed(classified).select(
         "line_id", "pos", F.concat_ws(",", "user_text", "item_text", "rating_text").alias("line")
     )

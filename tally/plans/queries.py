@@ -89,6 +89,10 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
 # Station readings
 
 
+def reading_gaps_per_source(spark: SparkSession, folder: str) -> DataFrame:
+    return readings.reading_gaps(_lines(spark, folder, "reading_lines"))
+
+
 def classify_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return readings.classify_tokens(_lines(spark, folder, "reading_lines")).select("line_id", "pos", "token", "is_reading")
 
@@ -279,6 +283,14 @@ def daily_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ev.daily_rating_counts(_events(spark, folder))
 
 
+def item_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return ev.item_rating_trend(_events(spark, folder))
+
+
+def user_rating_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return ev.user_rating_sessions(_events(spark, folder))
+
+
 def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
     return ev.approx_distinct_users(_events(spark, folder))
 

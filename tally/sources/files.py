@@ -55,16 +55,21 @@ def decoded_text(content: Column) -> Column:
 
 
 def file_text(files: DataFrame) -> DataFrame:
-    """Visible files with their text after decompression: path, length, text."""
-    visible = files.where(~is_hidden(F.col("path")))
-    raw = F.when(F.col("path").endswith(".gz"), gunzip(F.col("content"))).otherwise(F.col("content"))
-    return visible.select("path", F.octet_length("content").cast("long").alias("length"), decoded_text(raw).alias("text"))
+    """Visible files with their text after decompression: path, length, text.
+
+    Only ``.gz`` files pass through the Python helper.
+    """
+    visible = files.where(~is_hidden(F.col("path"))).select("path", F.octet_length("content").cast("long").alias("length"), "content")
+    packed = F.col("path").endswith(".gz")
+    opened = visible.where(packed).withColumn("content", gunzip("content"))
+    both = visible.where(~packed).unionByName(opened)
+    return both.select("path", "length", decoded_text(F.col("content")).alias("text"))
 
 
 def _split_lines(text: Column) -> Column:
     """Lines of a text; a final terminator adds no empty line and '' has no lines."""
     parts = F.split(text, LINE_BREAK, -1)
-    trimmed = F.when(text.rlike(r"[\r\n]$"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    trimmed = F.when(text.rlike(r"[\r\n]\z"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     return F.when(text == "", F.array().cast("array<string>")).otherwise(trimmed)
 
 

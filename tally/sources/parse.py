@@ -32,8 +32,8 @@ def _reason(checks: list[tuple[Column, str]]) -> Column:
 # A whole valid rating line: integer, integer, decimal or NaN, each padded by spaces or
 # tabs, then optionally a comma and anything else. (?s) lets '.' match CR as well.
 RATING_LINE_PATTERN = (
-    r"(?s)^[ \t]*[+-]?[0-9]+[ \t]*,[ \t]*[+-]?[0-9]+[ \t]*,"
-    r"[ \t]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)|NaN)[ \t]*(,.*)?$"
+    r"(?s)\A[ \t]*[+-]?[0-9]+[ \t]*,[ \t]*[+-]?[0-9]+[ \t]*,"
+    r"[ \t]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)|NaN)[ \t]*(,.*)?\z"
 )
 
 
@@ -232,21 +232,27 @@ def interaction_quarantine(lines: DataFrame) -> DataFrame:
     return classify_interaction_lines(lines).where(~F.col("valid")).select(*keep, "reason")
 
 
+# Seconds from the epoch that still fit into a timestamp's microseconds.
+LATEST_SECOND = (2**63 - 1) // 1_000_000
+
+
 def timed_interactions(lines: DataFrame) -> DataFrame:
     """Interaction lines that carry stars and an epoch: line_id, user_id, item_id, stars, rated_at.
 
     A line counts when it has at least four tab-separated fields and the item, stars and
-    epoch seconds are integers after trimming spaces.
+    epoch seconds are integers after trimming spaces. ``rated_at`` is null for an epoch
+    beyond what a timestamp can hold.
     """
     parts = F.split(F.col("line"), "\t", -1)
     item_t = trim_blanks(F.get(parts, 1), " ")
     stars_t = trim_blanks(F.get(parts, 2), " ")
     epoch_t = trim_blanks(F.get(parts, 3), " ")
+    epoch = epoch_t.try_cast("long")
     ok = (F.size(parts) >= 4) & is_long_text(item_t) & is_long_text(stars_t) & is_long_text(epoch_t)
     return lines.where(ok).select(
         "line_id",
         F.get(parts, 0).alias("user_id"),
         item_t.try_cast("long").alias("item_id"),
         stars_t.try_cast("long").alias("stars"),
-        F.timestamp_seconds(epoch_t.try_cast("long")).alias("rated_at"),
+        F.when(F.abs(epoch) <= LATEST_SECOND, F.timestamp_seconds(epoch)).alias("rated_at"),
     )

@@ -13,10 +13,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.operators.ordering import global_row_number
 from tally.sources.files import read_lines
 
 
@@ -154,8 +153,11 @@ def write_next_version(df: DataFrame, table: str) -> int:
 def read_back_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a written text folder in written order: line_no (1-based), line.
 
-    Part files are taken in name order and lines in file order; numbering uses the
-    per-split offsets of :func:`tally.sources.files.read_lines`.
+    Part files are taken in name order and lines in file order: each file's lines start
+    after those of all earlier files, from a table with one row per file.
     """
     lines = read_lines(spark, path)
-    return global_row_number(lines, ["source", "line_no"], name="pos").select(F.col("pos").alias("line_no"), "line")
+    before = Window.orderBy("source").rowsBetween(Window.unboundedPreceding, -1)
+    files = lines.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
+    starts = files.select("source", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    return lines.join(starts, "source").select((F.col("start") + F.col("line_no")).alias("line_no"), "line")

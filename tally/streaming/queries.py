@@ -39,7 +39,7 @@ def stream_best_item_per_user(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_ratings(spark: SparkSession, folder: str) -> DataFrame:
     out, late, ck = fresh_path(spark, "hourly"), fresh_path(spark, "late_events"), fresh_path(spark, "checkpoint")
     jobs.hourly_ratings_stream(_source(spark, folder, "rating_log"), out, late, ck)
-    return jobs.hourly_now(spark, out, ck)
+    return jobs.hourly_now(spark, out)
 
 
 def stream_distinct_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -126,7 +126,7 @@ def test_best_items_and_running_best(spark):
     best = rows(ranking.best_item_per_user(r), "user_id", "item_id", "rating")
     assert best == [(1, 10, 3.5), (2, 10, 4.0), (3, 40, 5.0), (4, 50, 1.0), (7, 70, 3.0), (8, 80, 4.0), (200, 70, 4.5)]
     assert rows(ranking.best_rating(r), "user_id", "item_id", "rating") == [(3, 40, 5.0)]
-    run = rows(ranking.running_best_item(r, buckets=3), "user_id", "item_id", "rating")
+    run = rows(ranking.running_best_item(r), "user_id", "item_id", "rating")
     assert run[0] == (0, None, None)
     assert run[1:4] == [(1, 10, 3.5), (2, 10, 4.0), (3, 40, 5.0)]
     assert all(x[1:] == (40, 5.0) for x in run[4:]) and [x[0] for x in run[4:]] == [4, 5, 6, 7, 8, 200]
@@ -169,12 +169,11 @@ def test_empty_input_gives_empty_output(spark):
 
 @pytest.fixture()
 def force_grid(monkeypatch):
-    """Take the shuffle-join path with tiny hot-key thresholds, so hot keys are split."""
+    """Take the shuffle-join path with tiny cells, so hot keys are split."""
     from tally.operators import skew
 
     monkeypatch.setattr(recommend, "BROADCAST_MAX_ROWS", 0)
     monkeypatch.setattr(skew, "DEFAULT_CHUNK", 2)
-    monkeypatch.setattr(skew, "DEFAULT_MAX_KEYS", 2)
 
 
 def test_grid_path_matches(spark, force_grid):
