@@ -12,8 +12,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.functions.text import tokens
-from tally.operators.ordering import global_row_number, top_k
+from tally.functions.text import TOKEN_PATTERN, tokens
+from tally.operators.ordering import global_row_number, top_k, top_k_per_group
+from tally.session import save_and_reread
 
 
 def tokenize(lines: DataFrame, text: str = "line") -> DataFrame:
@@ -55,3 +56,19 @@ def approx_top_words(lines: DataFrame, support: float = 0.001, counters: int = 1
     )
     top = found.select("total", F.explode("top").alias("t"))
     return top.where(F.col("t.count") >= F.lit(0.9 * support) * F.col("total")).select(F.col("t.item").alias("word"), F.col("t.count").cast("long").alias("n"))
+
+
+def document_keywords(docs: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that best set each document apart: doc_id, word, occurrences, score, rank.
+
+    A word's score is its occurrences in the document times ln(N / df), to six decimals: N
+    documents have a token, and df of them have the word. Ties go to the first word in byte
+    order. Documents without a token have no row.
+    """
+    found = docs.select("doc_id", F.explode(tokens("text")).alias("word")).groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("occurrences"))
+    found = save_and_reread(found, "document-words")
+    holders = found.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    total = docs.where(F.col("text").rlike(TOKEN_PATTERN)).count()
+    score = F.round(F.col("occurrences") * F.ln(F.lit(float(total)) / F.col("df")), 6)
+    scored = found.join(holders, "word").select("doc_id", "word", "occurrences", score.alias("score"))
+    return top_k_per_group(scored, ["doc_id"], k, [F.desc("score"), F.asc("word")])

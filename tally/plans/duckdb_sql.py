@@ -326,6 +326,39 @@ n AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY line_no, line_id
 SELECT arg_min(line_id, (line_no, line_id)) AS first_line_id, source, min(line_no) AS first_line, max(line_no) AS last_line, count(*) AS lines
 FROM n WHERE silent GROUP BY source, gap"""
 
+READINGS_BEYOND_QUARTILES = f"""
+WITH {READING_TOKENS},
+r AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY reading) AS i, count(*) OVER (PARTITION BY label) AS n
+      FROM readings WHERE reading IS NOT NULL),
+q AS (SELECT label, CAST(min(reading) FILTER (WHERE i = ceil(n / 4)) AS DOUBLE) AS q1,
+             CAST(min(reading) FILTER (WHERE i = ceil(3 * n / 4)) AS DOUBLE) AS q3 FROM r GROUP BY label),
+b AS (SELECT label, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high FROM q)
+SELECT line_id, pos, label, reading, low, high FROM r JOIN b USING (label) WHERE reading < low OR reading > high"""
+
+TEN_KEYWORDS_PER_DOCUMENT = r"""
+WITH t AS (SELECT doc_id, unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word FROM documents),
+o AS (SELECT doc_id, word, count(*) AS occurrences FROM t GROUP BY ALL),
+d AS (SELECT word, count(*) AS df FROM o GROUP BY word),
+s AS (SELECT doc_id, word, occurrences, round(occurrences * ln((SELECT count(DISTINCT doc_id) FROM o) / df), 6) AS score FROM o JOIN d USING (word))
+SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS rank FROM s QUALIFY rank <= 10"""
+
+FORESEEN_LIKES = """
+WITH u AS (SELECT *, rated_at < TIMESTAMPTZ '2026-11-01 00:00:00+00' AS early FROM rating_log
+           WHERE user_id IS NOT NULL AND rated_at IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)),
+c AS (SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY early, user_id, item_id ORDER BY rated_at DESC, ingested_at DESC, event_id DESC) = 1),
+p AS (SELECT user_id, item_id FROM c WHERE early AND rating >= 3),
+h AS (SELECT user_id, item_id FROM c WHERE NOT early AND rating >= 3 AND user_id IN (SELECT user_id FROM p)
+      EXCEPT SELECT user_id, item_id FROM p),
+n AS (SELECT DISTINCT a.user_id, b.user_id AS neighbor_id FROM p a JOIN p b USING (item_id)
+      WHERE a.user_id <> b.user_id AND a.user_id IN (SELECT user_id FROM h)),
+s AS (SELECT n.user_id, p.item_id, count(*) AS support FROM n JOIN p ON p.user_id = n.neighbor_id GROUP BY ALL),
+r AS (SELECT user_id, item_id, row_number() OVER (PARTITION BY user_id ORDER BY support DESC, item_id) AS rank
+      FROM s ANTI JOIN p USING (user_id, item_id)),
+g AS (SELECT rank, h.user_id IS NOT NULL AS hit FROM r LEFT JOIN h USING (user_id, item_id)),
+t AS (SELECT k, (SELECT count(*) FROM h) AS held_out, count(rank) AS recommended, count(*) FILTER (WHERE hit) AS hits
+      FROM range(1, 11) x(k) LEFT JOIN g ON rank <= k GROUP BY k)
+SELECT *, hits / nullif(recommended, 0) AS precision, hits / nullif(held_out, 0) AS recall FROM t"""
+
 EVENT_PROBLEMS = """
 WITH e AS (SELECT DISTINCT * FROM rating_log),
 p AS (
@@ -466,6 +499,9 @@ EXPECTED: dict[str, str] = {
     "item_rating_trend": MONTHLY_ITEM_RATINGS,
     "user_rating_sessions": RATING_SESSIONS,
     "reading_gaps_per_source": LINES_WITHOUT_READING,
+    "reading_outliers": READINGS_BEYOND_QUARTILES,
+    "document_keywords": TEN_KEYWORDS_PER_DOCUMENT,
+    "recommendation_backtest": FORESEEN_LIKES,
     "rating_log_validation": EVENT_PROBLEMS,
     "rating_log_upsert": CURRENT_RATINGS,
     "read_files": FILES_UNDER_LANDING,

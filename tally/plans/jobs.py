@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tally.operators import ranking, readings, recommend, words
 from tally.operators.events import current_ratings, merge_current, validation_problems
 from tally.operators.interactions import users_by_item
-from tally.sources import parse
+from tally.sources import files, parse
 from tally.sources.sinks import (
     OutputExistsError,
     path_exists,
@@ -170,6 +170,23 @@ def interactions_ingest(lines: DataFrame, table: str, quarantine: str) -> DataFr
     return _ingest(good, bad, table, quarantine)
 
 
+def landed_ratings_ingest(stored: DataFrame, table: str, quarantine: str, damaged: str) -> DataFrame:
+    """Typed ratings from stored files of all layouts, plain or compressed; rerunnable.
+
+    Malformed lines go to ``quarantine`` and the paths of ``.gz`` files that do not
+    decompress to ``damaged``; such files give no rows.
+    """
+    spark = stored.sparkSession
+    landed = files.landed_rating_files(stored)
+    packed = landed.where(F.col("path").endswith(".gz"))
+    write_table_once(packed.where(files.is_damaged_gzip("content")).select("path", F.octet_length("content").cast("long").alias("length")), damaged)
+    whole = landed.join(spark.read.parquet(damaged), "path", "left_anti")
+    lines = files.lines_of_files(whole).join(landed.select(F.col("path").alias("source"), "layout"), "source")
+    classified = parse.classify_landed_lines(lines)
+    good = parse.explode_packed(classified, ("source", "line_no")).select("source", "line_no", "pos", "user_id", "item_id", "rating")
+    return _ingest(good, classified.where(~F.col("valid")).select("source", "line_no", "line", "reason"), table, quarantine)
+
+
 def rating_log_upsert(events: DataFrame, table: str) -> DataFrame:
     """Merge events into the versioned current-ratings table and return the new version.
 

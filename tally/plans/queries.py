@@ -74,6 +74,10 @@ def word_count_per_source(spark: SparkSession, folder: str) -> DataFrame:
     return words.word_count_per_source(_lines(spark, folder, "text_lines"))
 
 
+def document_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    return words.document_keywords(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def top_words(spark: SparkSession, folder: str) -> DataFrame:
     return words.top_words(words.word_count(_lines(spark, folder, "text_lines")), 100)
 
@@ -93,6 +97,10 @@ def reading_gaps_per_source(spark: SparkSession, folder: str) -> DataFrame:
     return readings.reading_gaps(_lines(spark, folder, "reading_lines"))
 
 
+def reading_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return readings.reading_outliers(_readings(spark, folder))
+
+
 def classify_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return readings.classify_tokens(_lines(spark, folder, "reading_lines")).select("line_id", "pos", "token", "is_reading")
 
@@ -303,6 +311,14 @@ def like_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return models.predict_likes(_events(spark, folder))
 
 
+def predicted_top_items(spark: SparkSession, folder: str) -> DataFrame:
+    return models.predict_top_items(_events(spark, folder))
+
+
+def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return models.backtest_recommendations(_events(spark, folder))
+
+
 def rating_log_validation(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.rating_log_validation_job(_events(spark, folder), _movies(spark, folder), fresh_path(spark, "rating_problems"))
 
@@ -410,3 +426,9 @@ def interactions_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.interactions_ingest(
         _lines(spark, folder, "interaction_lines"), fresh_path(spark, "interactions"), fresh_path(spark, "quarantine")
     )
+
+
+def landed_ratings_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.landed_ratings_ingest(
+        read_table(spark, folder, "raw_files"), fresh_path(spark, "landed_ratings"), fresh_path(spark, "quarantine"), fresh_path(spark, "damaged_files")
+    )

@@ -35,6 +35,26 @@ def is_hidden(path: Column) -> Column:
     return _last_segment(path).rlike(r"^[_.]")
 
 
+@F.pandas_udf(T.BooleanType())
+def is_damaged_gzip(content: pd.Series) -> pd.Series:
+    """True for bytes that do not decompress to their end."""
+    def one(b):
+        try:
+            gzip.decompress(bytes(b))
+        except (OSError, EOFError, zlib.error):
+            return True
+        return False
+
+    return content.map(one).astype(bool)
+
+
+def landed_rating_files(files: DataFrame) -> DataFrame:
+    """The visible files that hold ratings, with their ``layout``, told from the name without ``.gz``."""
+    name = F.regexp_replace(_last_segment(F.col("path")), r"\.gz\z", "")
+    layout = F.when(name.endswith(".csv"), "comma").when(name.endswith(".data"), "tab").when(name.startswith("packed-") & name.endswith(".txt"), "packed")
+    return files.where(~is_hidden(F.col("path"))).withColumn("layout", layout).where("layout is not null")
+
+
 @F.pandas_udf(T.BinaryType())
 def gunzip(content: pd.Series) -> pd.Series:
     """Decompress gzip members (a small per-file helper; the bytes stay in the task)."""

@@ -132,7 +132,23 @@ def classify_packed_lines(lines: DataFrame) -> DataFrame:
     hold no triple.
     """
     keep = [c for c in LINE_COLUMNS if c in lines.columns]
-    staged = lines.select(*keep, _packed_fields(F.col("line")).alias("fields"))
+    return _judge_fields(lines.select(*keep, _packed_fields(F.col("line")).alias("fields")))
+
+
+def classify_landed_lines(lines: DataFrame) -> DataFrame:
+    """Mark lines of mixed layouts valid or malformed, like :func:`classify_packed_lines`.
+
+    ``layout`` tells how to read a line: ``comma`` or ``tab`` (one rating, later fields
+    ignored) or ``packed``.
+    """
+    first_three = lambda sep: F.transform(F.slice(F.split("line", sep, 4), 1, 3), lambda x: trim_blanks(x))
+    fields = F.when(F.col("layout") == "packed", _packed_fields(F.col("line"))).when(F.col("layout") == "tab", first_three("\t")).otherwise(first_three(","))
+    keep = [c for c in LINE_COLUMNS if c in lines.columns]
+    return _judge_fields(lines.select(*keep, fields.alias("fields")))
+
+
+def _judge_fields(staged: DataFrame) -> DataFrame:
+    """Adds reason and valid to lines whose ``fields`` should be whole triples."""
     n = F.size("fields")
     field_ok = F.forall(
         F.transform(
@@ -142,13 +158,13 @@ def classify_packed_lines(lines: DataFrame) -> DataFrame:
         lambda ok: ok,
     )
     reason = F.when(n % 3 != 0, F.lit("partial_triple")).when(~field_ok, F.lit("bad_field"))
-    return staged.select(*keep, "fields", reason.alias("reason"), reason.isNull().alias("valid"))
+    return staged.select("*", reason.alias("reason"), reason.isNull().alias("valid"))
 
 
-def explode_packed(classified: DataFrame) -> DataFrame:
+def explode_packed(classified: DataFrame, keys: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """One row per triple of each valid classified packed line.
 
-    Output: line_id, pos (0-based triple index), user_id, item_id, rating, and the three
+    Output: the line's ``keys``, pos (0-based triple index), user_id, item_id, rating, and the three
     trimmed field texts as ``user_text``, ``item_text``, ``rating_text``.
     """
     triples = F.transform(
@@ -162,9 +178,9 @@ def explode_packed(classified: DataFrame) -> DataFrame:
     )
     return (
         classified.where(F.col("valid") & (F.size("fields") > 0))
-        .select("line_id", F.explode(triples).alias("t"))
+        .select(*keys, F.explode(triples).alias("t"))
         .select(
-            "line_id",
+            *keys,
             F.col("t.pos").alias("pos"),
             F.col("t.user_text").try_cast("long").alias("user_id"),
             F.col("t.item_text").try_cast("long").alias("item_id"),

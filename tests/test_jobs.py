@@ -168,3 +168,29 @@ def test_fail_mode_stops_on_malformed_line(spark):
     assert parse.valid_ratings(good, on_error="fail").count() == 2
     with pytest.raises(PySparkException):
         parse.valid_ratings(lines_df(spark, ["1,2,3.0", "oops"]), on_error="fail").count()
+
+
+def test_landed_ratings_of_all_layouts(spark, scratch):
+    # Made-up files for the test; one is deliberately cut off.
+    rows = [
+        ("hdfs://nn/in/a.csv", b"userId,movieId,rating\r\n1, 2 ,3.5,99\r\n\r\n4,5,NaN"),
+        ("hdfs://nn/in/b.data", b"7\t8\t4\t880000000\n7\t8\n"),
+        ("hdfs://nn/in/packed-1.txt", b",1,2,3,,4,5,0.5\n\n1,2,3,4\n"),
+        ("hdfs://nn/in/c.csv.gz", gzip.compress(b"9,9,1\n9,9,1\n")),
+        ("hdfs://nn/in/d.csv.gz", gzip.compress(b"1,1,1\n" * 50)[:-12]),
+        ("hdfs://nn/in/_e.csv", b"1,1,1\n"),
+        ("hdfs://nn/in/notes.txt", b"1,1,1\n"),
+    ]
+    stored = spark.createDataFrame(rows, "path string, content binary")
+    out = [os.path.join(scratch, x) for x in ("ratings", "bad", "damaged")]
+    for _ in range(2):
+        found = jobs.landed_ratings_ingest(stored, *out)
+        got = sorted((r.source.rsplit("/", 1)[1], r.line_no, r.pos, r.user_id, r.item_id, str(r.rating)) for r in found.collect())
+        assert got == [
+            ("a.csv", 2, 0, 1, 2, "3.5"), ("a.csv", 4, 0, 4, 5, "nan"), ("b.data", 1, 0, 7, 8, "4.0"),
+            ("c.csv.gz", 1, 0, 9, 9, "1.0"), ("c.csv.gz", 2, 0, 9, 9, "1.0"),
+            ("packed-1.txt", 1, 0, 1, 2, "3.0"), ("packed-1.txt", 1, 1, 4, 5, "0.5"),
+        ]
+    bad = sorted((r.source.rsplit("/", 1)[1], r.line_no, r.line) for r in spark.read.parquet(out[1]).collect())
+    assert bad == [("a.csv", 1, "userId,movieId,rating"), ("a.csv", 3, ""), ("b.data", 2, "7\t8"), ("packed-1.txt", 3, "1,2,3,4")]
+    assert [r.path for r in spark.read.parquet(out[2]).collect()] == ["hdfs://nn/in/d.csv.gz"]

@@ -187,3 +187,25 @@ def test_carry_does_not_depend_on_splits(spark, data_root):
     shuffled = sorted(readings.labeled_readings(lines.repartition(17), block_lines=64).collect())
     assert base == shuffled
     assert pq.ParquetFile(os.path.join(folder, "reading_lines.parquet")).metadata.num_rows == lines.count()
+
+
+def test_predicted_top_items_are_the_best_unrated_ones(spark, small):
+    events = queries._events(spark, small)
+    train, _ = models.split_by_cutoff(events)
+    rated = defaultdict(set)
+    for r in train.collect():
+        rated[r.user_id].add(r.item_id)
+    mean, users, items = models.fit_offsets(train, "rating")
+    offset = {r.item_id: round(r.bi, 6) for r in items.collect()}
+    order = sorted(offset, key=lambda i: (-offset[i], i))
+    got = defaultdict(list)
+    for r in sorted(queries.predicted_top_items(spark, small).collect(), key=lambda r: (r.user_id, r.rank)):
+        assert 0.5 <= r.predicted <= 5.0 and r.rank == len(got[r.user_id]) + 1
+        got[r.user_id].append((-r.predicted, r.item_id))
+    assert set(got) == set(rated)
+    for user, best in got.items():
+        assert best == sorted(best)
+        wanted = [i for i in order if i not in rated[user]][:10]
+        # Offsets may round differently when summed in another order.
+        assert [offset[i] for _, i in best] == pytest.approx([offset[i] for i in wanted], abs=2e-6)
+        assert not rated[user] & {i for _, i in best}
