@@ -4,13 +4,15 @@ Boilerplate and quoted passages repeat across documents that differ otherwise. A
 lines counts as repeated when it has a minimum number of words and the same lines stand
 earlier, in a document with a smaller id or further up in the same one.
 
-1. *Winnow.* Each line is hashed. A window is the shortest run of lines from a given one on
-   that has the minimum number of words, and its fingerprint is the least line hash in it.
-   Equal runs have equal windows, and so equal fingerprints: every repeat is found.
+1. *Winnow.* Each line is hashed. A window is the shortest run of lines that has the minimum
+   number of words, from a given line on or up to a given line, and its fingerprint is the
+   least line hash in it. Equal runs have equal windows, and so equal fingerprints: every
+   repeat is found.
 2. *Join positions.* Only windows whose fingerprint stands at several places can repeat.
    Their contents are compared, and each is joined to the first place of its content.
-3. *Extend.* A repeat longer than a window is a row of overlapping windows, each matched;
-   together they reach as far to both sides as the lines agree.
+3. *Extend.* A repeat longer than a window is a row of overlapping windows, each matched.
+   One begins at its first line and one ends at its last, so that together they reach as far
+   to both sides as the lines agree.
 4. *Delete* the lines of these runs, except at their first place.
 
 Fingerprints and contents are counted per task before any shuffle, and a window is joined to
@@ -95,13 +97,15 @@ def text_windows(text: str, min_words: int) -> Iterator[tuple[int, int, int, int
     """Each window's first and last line, its fingerprint's line and value, and its content's hash."""
     lines = [line.lower().split() for line in text.encode("utf-8", "replace").split(b"\n")]
     hashes = np.array([xxhash.xxh3_64_intdigest(b" ".join(words)) for words in lines], np.uint64).view(np.int64)
-    ends = np.cumsum([len(words) for words in lines])
-    for first, words in enumerate(lines):
-        if not words:
-            continue
-        last = int(np.searchsorted(ends, ends[first] - len(words) + min_words))
-        if last == len(lines):
-            return
+    counts = np.array([len(words) for words in lines])
+    ends = counts.cumsum()
+    starts = ends - counts
+    filled = np.flatnonzero(counts)
+    onward = np.searchsorted(ends, starts[filled] + min_words)
+    back = np.searchsorted(starts, ends[filled] - min_words, "right") - 1
+    spans = {x for x in zip(filled.tolist(), onward.tolist(), strict=True) if x[1] < len(lines)}
+    spans.update(x for x in zip(back.tolist(), filled.tolist(), strict=True) if x[0] >= 0)
+    for first, last in spans:
         inside = hashes[first : last + 1]
         at = first + int(inside.argmin())
         yield first, last, at, int(hashes[at]), int(np.uint64(xxhash.xxh3_64_intdigest(inside.tobytes())).view(np.int64))

@@ -152,6 +152,17 @@ def test_repeated_runs_are_deleted_once(spark):
     assert got == {0: texts[0], 1: f"{own[2]}\n{own[3]}", 2: texts[2], 3: "", 4: None, 5: ""}
 
 
+def test_repeated_runs_reach_to_their_last_line(spark):
+    """Lines of unequal length, where the last ones are too short for a window of their own."""
+    rng = np.random.default_rng(10)
+    line = lambda n: " ".join(words(rng, n, 10**6))
+    run, own = [line(n) for n in (5, 60, 20, 20)], [line(30) for _ in range(5)]
+    texts = ["\n".join([own[0], *run, own[1]]), "\n".join([own[2], *run, own[3]]), "\n".join([*run[1:], own[4], *run[2:]]), "\n".join([own[0], *run, own[1]])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_repeated_runs(docs).collect()}
+    assert got == {0: texts[0], 1: f"{own[2]}\n{own[3]}", 2: "\n".join([own[4], *run[2:]]), 3: ""}
+
+
 def test_benchmark_items_are_found(spark):
     rng = np.random.default_rng(8)
     items = [(i, " ".join(words(rng, int(rng.integers(12, 150)), 5_000)) + ".", " ".join(words(rng, 4, 5_000))) for i in range(40)]
