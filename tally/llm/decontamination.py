@@ -8,7 +8,10 @@ under the threshold cannot make a match alone; only blocks that hold one of the
 and whose largest parts reach the threshold, are scored. That leaves out no item above it.
 
 Items found this way are confirmed in the whole document: question and answer must both be
-there, by their runs of three words.
+there, by their runs of three words. A text of few words has hardly any runs, and one changed
+word would break them all; it is compared word by word at each place instead.
+
+Marks around a word do not belong to it.
 
 An index holds a bounded number of items and is sent to every task; larger benchmarks are
 split over several indexes, and each reads the documents once within the same scan.
@@ -17,6 +20,7 @@ split over several indexes, and each reads the documents once within the same sc
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import repeat
@@ -26,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.shingles import WordHashes, shingle_set, words_of
+from tally.llm.shingles import WordHashes, run_hashes, words_of
 
 MIN_SCORE = 0.5
 MIN_OVERLAP = 0.5
@@ -34,11 +38,15 @@ MIN_OVERLAP = 0.5
 # of the threshold.
 WEAK = 0.1
 OVERLAP_WORDS = 3
+# Texts with fewer words than this have two runs at most.
+FEW_WORDS = OVERLAP_WORDS + 2
 PASSAGE_WORDS = 256
 # Consecutive passages share this many words; longer items are indexed in parts of so many.
 PART_WORDS = 64
 ITEMS_PER_INDEX = 20_000
 _BLOCK = 2
+# Words kept per worker; the table starts anew when it is full.
+_MAX_WORDS = 500_000
 _K1, _B = 1.2, 0.75
 _LEAKS = "array<struct<item_id:string,score:double,question_overlap:double,answer_overlap:double>>"
 
@@ -89,17 +97,34 @@ def _searcher(items: list[tuple[str, str, str]]):
     return search
 
 
+class BareWords(dict):
+    """Each word without the marks around it, worked out when first asked for."""
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= _MAX_WORDS:
+            self.clear()
+        text = word.decode()
+        own = [i for i, c in enumerate(text) if unicodedata.category(c)[0] in "LMN"]
+        value = self[word] = text[own[0] : own[-1] + 1].encode() if own else b""
+        return value
+
+    def of(self, text: str) -> list[bytes]:
+        """The words of a text; marks that stand alone are none."""
+        return [w for w in map(self.__getitem__, words_of(text)) if w]
+
+
 class ItemIndex:
     """An inverted index over benchmark items, in blocks."""
 
     def __init__(self, items: Iterable[tuple[str, str, str]]):
-        self.hashes = WordHashes()
+        self.hashes, self.bare = WordHashes(), BareWords()
         self.items = []
         entries: list[tuple[int, Counter]] = []
         for item_id, question, answer in items:
-            words = words_of(f"{question}\n{answer}")
+            texts = [self.bare.of(question), self.bare.of(answer)]
+            words = texts[0] + texts[1]
             at = len(self.items)
-            self.items.append((item_id, *(shingle_set(x, OVERLAP_WORDS, self.hashes) for x in (question, answer)), question, answer))
+            self.items.append((item_id, [(x, run_hashes(x, OVERLAP_WORDS, self.hashes)) for x in texts]))
             count = math.ceil(len(words) / PART_WORDS)
             size = math.ceil(len(words) / count) if count else 1
             entries += [(at, Counter(words[i : i + size])) for i in range(0, len(words), size)]
@@ -138,7 +163,7 @@ class ItemIndex:
 
     def leaks(self, text: str) -> list[dict]:
         """The items that a whole text contains."""
-        words = words_of(text)
+        words = self.bare.of(text)
         ids = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
         best: dict[int, float] = {}
         for start in range(0, max(len(ids) - PART_WORDS, 1), PASSAGE_WORDS - PART_WORDS):
@@ -146,7 +171,7 @@ class ItemIndex:
             for entry, score in self.search(passage[passage >= 0]):
                 item = self.entry_item[entry]
                 best[item] = max(score, best.get(item, 0.0))
-        return self._confirmed(text, words, best) if best else []
+        return self._confirmed(words, ids, best) if best else []
 
     def search(self, words: np.ndarray) -> list[tuple[int, float]]:
         """All entries that reach MIN_SCORE against a passage's distinct words, with their scores."""
@@ -173,20 +198,22 @@ class ItemIndex:
         reached = np.flatnonzero(scores >= MIN_SCORE - 1e-6)
         return list(zip(entries[reached].tolist(), scores[reached].tolist(), strict=True))
 
-    def _confirmed(self, text: str, words: list[bytes], best: dict[int, float]) -> list[dict]:
-        runs = shingle_set(text, OVERLAP_WORDS, self.hashes)
+    def _confirmed(self, words: list[bytes], ids: np.ndarray, best: dict[int, float]) -> list[dict]:
+        runs = run_hashes(words, OVERLAP_WORDS, self.hashes)
         out: dict[str, dict] = {}
         for item, score in best.items():
-            item_id, question, answer, *texts = self.items[item]
-            overlaps = [_part_found(x, runs, t, words) for x, t in zip((question, answer), texts, strict=True)]
+            item_id, texts = self.items[item]
+            overlaps = [self._part_found(own, own_runs, ids, runs) for own, own_runs in texts]
             if min(overlaps) >= MIN_OVERLAP and score > out.get(item_id, {}).get("score", 0.0):
                 out[item_id] = {"item_id": item_id, "score": score, "question_overlap": overlaps[0], "answer_overlap": overlaps[1]}
         return [out[k] for k in sorted(out)]
 
-
-def _part_found(own: np.ndarray, runs: np.ndarray, text: str, words: list[bytes]) -> float:
-    """The part of a question's or answer's word runs that the document has; short ones count by word."""
-    few = words_of(text)
-    if len(few) < OVERLAP_WORDS:
-        return sum(w in words for w in few) / len(few) if few else 1.0
-    return len(np.intersect1d(own, runs, assume_unique=True)) / len(own)
+    def _part_found(self, own: list[bytes], own_runs: np.ndarray, ids: np.ndarray, runs: np.ndarray) -> float:
+        """The part of a question's or answer's word runs that the document has; of few words, the most at one place."""
+        if not own:
+            return 1.0
+        if len(own) >= FEW_WORDS:
+            return len(np.intersect1d(own_runs, runs, assume_unique=True)) / len(own_runs)
+        edge = np.full(len(own) - 1, -1)
+        places = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge, ids, edge]), len(own))
+        return int((places == [self.words[w] for w in own]).sum(axis=1).max()) / len(own)

@@ -31,7 +31,11 @@ def words_of(text: str | None) -> list[bytes]:
 
 def shingle_set(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``size`` words; a shorter text is one run."""
-    words = words_of(text)
+    return run_hashes(words_of(text), size, hashes)
+
+
+def run_hashes(words: list[bytes], size: int, hashes: WordHashes) -> np.ndarray:
+    """The same for words that are already split."""
     if not words:
         return np.empty(0, np.uint64)
     each = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))

@@ -175,6 +175,17 @@ def test_benchmark_items_are_found(spark):
     assert decontamination.drop_contaminated(docs, asked.where("false")).count() == len(rows)
 
 
+def test_short_answers_with_marks_are_found():
+    """Made-up items whose answer has few words, one of them with marks attached."""
+    rng = np.random.default_rng(11)
+    question = " ".join(words(rng, 30, 5_000))
+    index = decontamination.ItemIndex([("1", question + ".", "ka lo ee."), ("2", " ".join(words(rng, 30, 5_000)), "so mi")])
+    found = lambda text: [(x["item_id"], x["answer_overlap"]) for x in index.leaks(text)]
+    assert found(f"before {question}. ka lo ee.$$$ after") == [("1", 1.0)]
+    assert found(f"({question}) -- \"ka\" lo other") == [("1", pytest.approx(2 / 3))]
+    assert found(f"{question}. ee and lo then ka") == []
+
+
 def test_block_search_equals_full_scoring():
     rng = np.random.default_rng(9)
     items = [(str(i), " ".join(words(rng, 20, 120)), "") for i in range(60)]
