@@ -11,7 +11,8 @@ Items found this way are confirmed in the whole document: question and answer mu
 there, by their runs of three words. A text of few words has hardly any runs, and one changed
 word would break them all; it is compared word by word at each place instead.
 
-Marks around a word do not belong to it.
+Words are equal in capitals and small letters of any script, and however their accents are
+encoded. Marks around a word do not belong to it.
 
 An index holds a bounded number of items and is sent to every task; larger benchmarks are
 split over several indexes, and each reads the documents once within the same scan.
@@ -30,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.shingles import WordHashes, run_hashes, words_of
+from tally.llm.shingles import WordHashes, run_hashes
 
 MIN_SCORE = 0.5
 MIN_OVERLAP = 0.5
@@ -98,19 +99,19 @@ def _searcher(items: list[tuple[str, str, str]]):
 
 
 class BareWords(dict):
-    """Each word without the marks around it, worked out when first asked for."""
+    """Each word in small letters and without the marks around it, worked out when first asked for."""
 
-    def __missing__(self, word: bytes) -> bytes:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= _MAX_WORDS:
             self.clear()
-        text = word.decode()
+        text = unicodedata.normalize("NFC", unicodedata.normalize("NFC", word).casefold())
         own = [i for i, c in enumerate(text) if unicodedata.category(c)[0] in "LMN"]
-        value = self[word] = text[own[0] : own[-1] + 1].encode() if own else b""
+        value = self[word] = text[own[0] : own[-1] + 1].encode("utf-8", "replace") if own else b""
         return value
 
     def of(self, text: str) -> list[bytes]:
         """The words of a text; marks that stand alone are none."""
-        return [w for w in map(self.__getitem__, words_of(text)) if w]
+        return [w for w in map(self.__getitem__, text.split()) if w]
 
 
 class ItemIndex:

@@ -1,6 +1,7 @@
 """The corpus operators on small rows made up for these tests, against plain Python versions."""
 
 import re
+import unicodedata
 import zlib
 from collections import Counter
 
@@ -186,6 +187,15 @@ def test_short_answers_with_marks_are_found():
     assert found(f"{question}. ee and lo then ka") == []
 
 
+def test_items_in_capitals_are_found():
+    """A made-up item with accents, in capitals and with accents as characters of their own."""
+    rng = np.random.default_rng(12)
+    question, answer = (" ".join(f"é{w}ß" for w in words(rng, n, 5_000)) for n in (30, 6))
+    index = decontamination.ItemIndex([("1", question, answer)])
+    for text in (f"{question} {answer}".upper(), unicodedata.normalize("NFD", f"{question}\u00a0{answer}")):
+        assert [(x["question_overlap"], x["answer_overlap"]) for x in index.leaks(text)] == [(1.0, 1.0)]
+
+
 def test_block_search_equals_full_scoring():
     rng = np.random.default_rng(9)
     items = [(str(i), " ".join(words(rng, 20, 120)), "") for i in range(60)]
