@@ -6,6 +6,10 @@ count as lines without text. Text lengths are then summed over sliding windows o
 the sums surge where the article begins and dive to nothing where it ends, and the text
 between those two points around the peak is the article. Where a page marks its article
 element, lines outside it count as empty too, so that the points fall on its edges.
+
+Names are also given to wrappers around the whole content. So a name says nothing about an
+article or main element inside, nor about an element that holds most of the page's text. On
+short pages an advert can be longer than the article, so that takes the heading or nearly all.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import takewhile
 
 import numpy as np
 import pandas as pd
@@ -32,6 +37,10 @@ MARKS = (
     "notices pagination popup promo promoted promotion related replies reply search share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget"
 ).split()
+# Those of readers' words, which can be longer than the article.
+REPLIES = "comment comments disqus replies reply".split()
+# In a name such as has-sidebar, what follows one of these is not the element itself.
+ABOUT = "has have with without no not non hide".split()
 INLINE = "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 VOID = "area base br col embed hr img input link meta param source track wbr".split()
 # An open element of the first kind ends where one of the second kind begins.
@@ -43,7 +52,8 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN, _INLINE, _VOID, _ASIDES, _MARKS = map(frozenset, (HIDDEN, INLINE, VOID, ASIDES, MARKS))
+_HIDDEN, _INLINE, _VOID, _ASIDES, _MARKS, _REPLIES, _ABOUT = map(frozenset, (HIDDEN, INLINE, VOID, ASIDES, MARKS, REPLIES, ABOUT))
+_OUTSIDE = ("", False, 0, 0)
 
 
 def main_texts(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
@@ -71,7 +81,7 @@ def main_text(page: str | None) -> str:
         sizes[article] = sizes.get(article, 0) + len(text)
     marked = {k: v for k, v in sizes.items() if k and v}
     if marked:
-        main = max(marked, key=lambda k: (marked[k], -k))
+        main = max(marked, key=lambda k: (k > 0, marked[k], -abs(k)))
         # Asides within the article are no gaps in it.
         lines = [("", 0), *[x for x in lines if x[1] == main and x[0]], ("", 0)]
     first, last = text_span(np.array([len(text) for text, _ in lines], np.int64))
@@ -92,18 +102,22 @@ def text_span(lengths: np.ndarray) -> tuple[int, int]:
 
 
 def page_lines(page: str) -> list[tuple[str, int]]:
-    """Each block's text, empty for an aside, and the number of the article element around it, else 0."""
-    lines: list[tuple[str, int]] = []
-    open_elements: list[tuple[str, bool, int]] = []  # name, aside, article
+    """Each block's text, empty for an aside, and the number of the article element around it, else 0.
+
+    Articles among readers' replies have negative numbers.
+    """
+    lines: list[tuple[str, bool, int, int]] = []  # text, aside, article, name
+    open_elements: list[tuple[str, bool, int, int]] = [_OUTSIDE]  # element, aside, article, name
+    # Elements named like an aside, by number: the named one around each, and whether it holds replies or a heading.
+    around, replies, headed = [0], [False], [False]
     pieces: list[str] = []
     articles = 0
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
-        _, aside, article = open_elements[-1] if open_elements else ("", False, 0)
         if text:
-            lines.append(("" if aside else text, article))
+            lines.append((text, *open_elements[-1][1:]))
 
     for token in _TOKEN.finditer(page):
         if token["text"]:
@@ -117,40 +131,70 @@ def page_lines(page: str) -> list[tuple[str, int]]:
         block = name not in _INLINE and name != "br"
         if token["end"]:
             if any(name == x[0] for x in open_elements):
-                if block or _aside(open_elements, name):
+                if block or _begins_aside(open_elements, name):
                     end_line()
                 while open_elements.pop()[0] != name:
                     pass
             elif block:
                 end_line()
             continue
-        named = _is_aside(name, token["rest"])
-        if block or named:
+        own_aside, marks = _is_aside(name, token["rest"]), _marks(name, token["rest"])
+        if block or own_aside or marks:
             end_line()
         if name in _VOID:
             continue
-        if block and open_elements and (open_elements[-1][0] == "p" or name in _ENDS.get(open_elements[-1][0], ())):
+        if block and (open_elements[-1][0] == "p" or name in _ENDS.get(open_elements[-1][0], ())):
             open_elements.pop()
-        _, aside, article = open_elements[-1] if open_elements else ("", False, 0)
-        aside = aside or named
-        if not aside and not article and (name == "article" or name == "main" and "<article" not in page.lower()):
-            articles += 1
-            article = articles
-        open_elements.append((name, aside, article))
+        _, aside, article, named = open_elements[-1]
+        aside = aside or own_aside
+        if name in ("article", "main") and not aside and not article:
+            if name == "article" or "<article" not in page.lower():
+                articles += 1
+                article = -articles if replies[named] else articles
+            named = 0
+        if marks:
+            around.append(named)
+            replies.append(replies[named] or not _REPLIES.isdisjoint(marks))
+            headed.append(False)
+            named = len(around) - 1
+        headed[named] |= name == "h1"
+        open_elements.append((name, aside, article, named))
     end_line()
-    return lines
+    left_out = _left_out(lines, around, replies, headed)
+    return [("" if aside or left_out[named] else text, article) for text, aside, article, named in lines]
+
+
+def _left_out(lines: list[tuple[str, bool, int, int]], around: list[int], replies: list[bool], headed: list[bool]) -> list[bool]:
+    """Which of the named elements are asides: those without most of the text, and replies to any text."""
+    held = [0] * len(around)
+    for text, aside, _, named in lines:
+        held[named] += 0 if aside else len(text)
+    for k in range(len(around) - 1, 0, -1):
+        held[around[k]] += held[k]
+        headed[around[k]] |= headed[k]
+    out = [False]
+    for k in range(1, len(around)):
+        most = held[k] == held[0] if replies[k] else held[k] > (0.5 if headed[k] else 0.9) * held[0]
+        out.append(out[around[k]] or not most)
+    return out
 
 
 def _is_aside(name: str, attributes: str) -> bool:
-    if name in _ASIDES:
-        return True
+    return name in _ASIDES or name == "article" and bool(re.search(r"\bcomment", attributes, re.IGNORECASE))
+
+
+def _marks(name: str, attributes: str) -> set[str]:
+    """The parts of an element's names that mark an aside."""
     if name in ("html", "body", "article", "main") or "=" not in attributes:
-        return name == "article" and bool(re.search(r"\bcomment", attributes, re.IGNORECASE))
+        return set()
     values = " ".join(x for found in _NAMED.findall(attributes) for x in found).lower()
-    return any(v in _MARKS or not _MARKS.isdisjoint(re.split(r"[-_]+", v)) for v in values.split())
+    found = set()
+    for value in values.split():
+        found.update(_MARKS.intersection(takewhile(lambda x: x not in _ABOUT, re.split(r"[-_]+", value))))
+    return found
 
 
-def _aside(open_elements: list[tuple[str, bool, int]], name: str) -> bool:
+def _begins_aside(open_elements: list[tuple[str, bool, int, int]], name: str) -> bool:
     """Whether the innermost open element of this name began an aside."""
     at = max(i for i, x in enumerate(open_elements) if x[0] == name)
-    return open_elements[at][1] and not (at and open_elements[at - 1][1])
+    return open_elements[at][1:] != open_elements[at - 1][1:]

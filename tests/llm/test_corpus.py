@@ -220,6 +220,20 @@ def test_main_text_of_pages(spark):
     assert got[1] == got[2] == "" and got[3].startswith("cut off") and len(got[4]) == 5 * 50_000 - 1
 
 
+def test_names_of_wrappers_do_not_hide_the_text():
+    text = "<p>The first part is long enough.</p><p>So is the second part.</p>"
+    want = "The first part is long enough.\nSo is the second part."
+    for name in ("has-sidebar", "content-with-sidebar", "sidebar-layout", "widget"):
+        for inside in (f"<article>{text}</article>", f"<main>{text}</main>", text):
+            page = f"<nav>Home</nav><div class='{name}'>{inside}<div class='left-sidebar'>More</div></div><footer>me</footer>"
+            assert main_text(page) == want, page
+    headed = f"<div class='widget'><h1>Title</h1>{text}</div><div>Some more words on the page</div>"
+    assert main_text(headed).startswith(f"Title\n{want}")
+    assert main_text(f"<div class='ad'>{'Buy this now. ' * 9}</div><div><h1>Title</h1>{text}</div>") == f"Title\n{want}"
+    replies = f"<article>{text}</article><div id='comments'><article>{'I think so too. ' * 20}</article></div>"
+    assert main_text(replies) == main_text(f"{text}<div id='comments'><p>{'I think so too. ' * 20}</p></div>") == want
+
+
 def test_languages_and_texts_without_letters(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     prototypes = language_prototypes(docs.where("doc_id % 2 = 0"))
