@@ -7,6 +7,9 @@ the sums surge where the article begins and dive to nothing where it ends, and t
 between those two points around the peak is the article. Where a page marks its article
 element, lines outside it count as empty too, so that the points fall on its edges.
 
+Asides also stand in the middle of a text. Where text of the same parent element follows behind
+them, the article goes on.
+
 Names are also given to wrappers around the whole content. So a name says nothing about an
 article or main element inside, nor about an element that holds most of the page's text. On
 short pages an advert can be longer than the article, so that takes the heading or nearly all.
@@ -18,13 +21,14 @@ import html
 import re
 from collections.abc import Iterator
 from itertools import takewhile
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lines in a window. So many empty lines in a row end the article.
+# Lines in a window. So many empty lines in a row end the article, unless its element goes on.
 WINDOW = 3
 
 # Elements whose text is never shown, or never part of an article.
@@ -53,7 +57,23 @@ _TOKEN = re.compile(
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _HIDDEN, _INLINE, _VOID, _ASIDES, _MARKS, _REPLIES, _ABOUT = map(frozenset, (HIDDEN, INLINE, VOID, ASIDES, MARKS, REPLIES, ABOUT))
-_OUTSIDE = ("", False, 0, 0)
+_OUTSIDE = ("", False, 0, 0, 0)
+
+
+class Line(NamedTuple):
+    """A block's text, empty for an aside, and where it stands.
+
+    ``article`` numbers the article element around it, else 0; articles among readers'
+    replies have negative numbers. Blocks are numbered in page order: ``parent`` is the one
+    around the text's own block, 0 for the page's body. ``holder`` is the parent, or under
+    the body the block itself, and ``end`` is the last block in it.
+    """
+
+    text: str
+    article: int = 0
+    parent: int = 0
+    holder: int = 0
+    end: int = 0
 
 
 def main_texts(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
@@ -77,15 +97,15 @@ def main_text(page: str | None) -> str:
     """The article of one page."""
     lines = page_lines(page or "")
     sizes: dict[int, int] = {}
-    for text, article in lines:
-        sizes[article] = sizes.get(article, 0) + len(text)
+    for line in lines:
+        sizes[line.article] = sizes.get(line.article, 0) + len(line.text)
     marked = {k: v for k, v in sizes.items() if k and v}
     if marked:
         main = max(marked, key=lambda k: (k > 0, marked[k], -abs(k)))
         # Asides within the article are no gaps in it.
-        lines = [("", 0), *[x for x in lines if x[1] == main and x[0]], ("", 0)]
-    first, last = text_span(np.array([len(text) for text, _ in lines], np.int64))
-    return "\n".join(text for text, _ in lines[first:last] if text)
+        lines = [Line(""), *[x for x in lines if x.article == main and x.text], Line("")]
+    first, last = across_asides(lines, *text_span(np.array([len(x.text) for x in lines], np.int64)))
+    return "\n".join(x.text for x in lines[first:last] if x.text)
 
 
 def text_span(lengths: np.ndarray) -> tuple[int, int]:
@@ -101,13 +121,32 @@ def text_span(lengths: np.ndarray) -> tuple[int, int]:
     return int(surge), int(min(dive, len(lengths)))
 
 
-def page_lines(page: str) -> list[tuple[str, int]]:
-    """Each block's text, empty for an aside, and the number of the article element around it, else 0.
-
-    Articles among readers' replies have negative numbers.
-    """
-    lines: list[tuple[str, bool, int, int]] = []  # text, aside, article, name
-    open_elements: list[tuple[str, bool, int, int]] = [_OUTSIDE]  # element, aside, article, name
+def across_asides(lines: list[Line], first: int, last: int) -> tuple[int, int]:
+    """The span from ``first`` to before ``last``, carried on where its text continues behind asides."""
+    inside = [i for i in range(first, last) if lines[i].text]
+    if not inside:
+        return first, last
+    start, stop = inside[0], inside[-1]
+    least = min(lines[i].holder for i in inside)
+    most = max(lines[i].end for i in inside)
+    for i in range(stop + 1, len(lines)):
+        if lines[i].text:
+            if i - stop > WINDOW and lines[i].parent != lines[stop].parent and lines[i].holder > most:
+                break
+            stop, least, most = i, min(least, lines[i].holder), max(most, lines[i].end)
+    for i in range(start - 1, -1, -1):
+        if lines[i].text:
+            if start - i > WINDOW and lines[i].parent != lines[start].parent and lines[i].holder < least:
+                break
+            start, least = i, min(least, lines[i].holder)
+    return start, stop + 1
+
+
+def page_lines(page: str) -> list[Line]:
+    """The lines of a page, one for each block of text."""
+    lines: list[tuple[str, bool, int, int, int]] = []  # text, aside, article, name, block
+    open_elements: list[tuple[str, bool, int, int, int]] = [_OUTSIDE]  # element, aside, article, name, block
+    parents = [0]
     # Elements named like an aside, by number: the named one around each, and whether it holds replies or a heading.
     around, replies, headed = [0], [False], [False]
     pieces: list[str] = []
@@ -145,7 +184,7 @@ def page_lines(page: str) -> list[tuple[str, int]]:
             continue
         if block and (open_elements[-1][0] == "p" or name in _ENDS.get(open_elements[-1][0], ())):
             open_elements.pop()
-        _, aside, article, named = open_elements[-1]
+        _, aside, article, named, number = open_elements[-1]
         aside = aside or own_aside
         if name in ("article", "main") and not aside and not article:
             if name == "article" or "<article" not in page.lower():
@@ -158,16 +197,26 @@ def page_lines(page: str) -> list[tuple[str, int]]:
             headed.append(False)
             named = len(around) - 1
         headed[named] |= name == "h1"
-        open_elements.append((name, aside, article, named))
+        if block and name not in ("html", "body"):
+            parents.append(number)
+            number = len(parents) - 1
+        open_elements.append((name, aside, article, named, number))
     end_line()
     left_out = _left_out(lines, around, replies, headed)
-    return [("" if aside or left_out[named] else text, article) for text, aside, article, named in lines]
+    ends = list(range(len(parents)))
+    for k in range(len(parents) - 1, 0, -1):
+        ends[parents[k]] = max(ends[parents[k]], ends[k])
+    out = []
+    for text, aside, article, named, number in lines:
+        holder = parents[number] or number
+        out.append(Line("" if aside or left_out[named] else text, article, parents[number], holder, ends[holder]))
+    return out
 
 
-def _left_out(lines: list[tuple[str, bool, int, int]], around: list[int], replies: list[bool], headed: list[bool]) -> list[bool]:
+def _left_out(lines: list[tuple[str, bool, int, int, int]], around: list[int], replies: list[bool], headed: list[bool]) -> list[bool]:
     """Which of the named elements are asides: those without most of the text, and replies to any text."""
     held = [0] * len(around)
-    for text, aside, _, named in lines:
+    for text, aside, _, named, _ in lines:
         held[named] += 0 if aside else len(text)
     for k in range(len(around) - 1, 0, -1):
         held[around[k]] += held[k]
@@ -194,7 +243,7 @@ def _marks(name: str, attributes: str) -> set[str]:
     return found
 
 
-def _begins_aside(open_elements: list[tuple[str, bool, int, int]], name: str) -> bool:
+def _begins_aside(open_elements: list[tuple[str, bool, int, int, int]], name: str) -> bool:
     """Whether the innermost open element of this name began an aside."""
     at = max(i for i, x in enumerate(open_elements) if x[0] == name)
-    return open_elements[at][1:] != open_elements[at - 1][1:]
+    return open_elements[at][1:4] != open_elements[at - 1][1:4]

@@ -234,6 +234,20 @@ def test_names_of_wrappers_do_not_hide_the_text():
     assert main_text(replies) == main_text(f"{text}<div id='comments'><p>{'I think so too. ' * 20}</p></div>") == want
 
 
+def test_text_goes_on_behind_asides():
+    links = "<div class='related'><ul>" + "<li>Read this too</li>" * 5 + "</ul></div>"
+    menu = "<div class='menu'>" + "<div>Entry</div>" * 4 + "</div>"
+    first, second, third = "Here the text begins.", "It goes on for quite a while, longer than all else.", "And here it ends."
+    parts = [
+        f"<div>{first}</div>{links}<div>{second}</div>{links}<div>{third}</div>",
+        f"<div><p>{first}</p></div>{links}<h2>{second}</h2>{links}<div><p>{third}</p></div>",
+        f"{first}{links}{second}{links}{third}",
+    ]
+    for part in parts:
+        page = f"<body><div><div>Welcome</div></div>{menu}<div id='text'>{part}</div>{menu}<div><div>Imprint</div></div></body>"
+        assert main_text(page) == f"{first}\n{second}\n{third}", page
+
+
 def test_languages_and_texts_without_letters(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     prototypes = language_prototypes(docs.where("doc_id % 2 = 0"))
