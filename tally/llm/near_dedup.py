@@ -95,17 +95,20 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
 ) -> DataFrame:
-    """The rows of ``docs`` without those whose group keeps another document.
+    """The rows of ``docs`` without those whose group keeps another row.
 
-    All columns stay. Texts without words are never duplicates and all stay, as do rows
-    without an id. Rows that repeat an id stay or go together, and of those that stay,
-    equal texts are reduced to one row.
+    All columns stay. Each group keeps one row: one with its smallest id, or if no member has
+    an id, any one. Texts without words are never duplicates and all stay. Rows that repeat an
+    id are told apart by their texts.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle_words, threshold)
-    judged = found.groupBy(id_col).agg(F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
-    # Only the few ids to drop or to reduce travel to the documents.
-    marked = judged.where((~F.col("_kept") | (F.col("_rows") > 1)) & F.col(id_col).isNotNull())
-    joined = docs.join(marked.withColumnRenamed(id_col, "_id"), F.col(id_col) == F.col("_id"), "left")
+    digest = F.xxhash64(text_col)
+    # Ordered by id, with missing ids last.
+    row = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), digest.alias("digest"))
+    found = near_duplicates(docs.select(row.alias("_row"), F.col(text_col).alias("_text")), "_row", "_text", shingle_words, threshold)
+    judged = found.where("n_shingles > 0").groupBy("_row").agg(F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
+    # Only the few rows to drop or to reduce travel to the documents.
+    marked = judged.where(~F.col("_kept") | (F.col("_rows") > 1)).select(F.col("_row.id").alias("_id"), F.col("_row.digest").alias("_digest"), "_kept", "_rows")
+    joined = docs.join(marked, F.col(id_col).eqNullSafe(F.col("_id")) & (digest == F.col("_digest")), "left")
     stays = joined.where(F.coalesce("_kept", F.lit(True)))
     once = stays.where(F.col("_rows").isNull()).select(docs.columns)
     repeated = stays.where(F.col("_rows").isNotNull()).select(docs.columns).dropDuplicates([id_col, text_col])

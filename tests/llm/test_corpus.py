@@ -84,6 +84,17 @@ def test_near_duplicates_of_odd_rows(spark):
     assert ids[5] == 1 and ids[6] == ids[7] == 0 and ids[0] == ids[1] == 1
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Groups whose members have no id, share one, or have both."""
+    rng = np.random.default_rng(13)
+    a, b, c, d = (words(rng, 200, 10**6) for _ in range(4))
+    near = lambda text: " ".join([*text[:-1], "changed"])
+    rows = [(None, " ".join(a)), (None, " ".join(a)), (None, near(a)), (7, " ".join(b)), (7, near(b)), (7, " ".join(c)), (None, " ".join(d)), (9, near(d)), (None, None), (None, " ")]
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    groups = Counter((r.doc_id, (r.text or "").split(" ")[0]) for r in kept)
+    assert groups == {(None, a[0]): 1, (7, b[0]): 1, (7, c[0]): 1, (9, d[0]): 1, (None, ""): 2}
+
+
 def test_quality_counts_equal_plain_python(spark):
     rng = np.random.default_rng(3)
     texts = [" ".join(words(rng, 80, 20)) + "\n# a | b\n# a | b\n \n\n", "a b c a b c a b c", None, "", "\u0085 x\u000bz <tag>"]
