@@ -14,8 +14,9 @@ word would break them all; it is compared word by word at each place instead.
 Words are equal in capitals and small letters of any script, and however their accents are
 encoded. Marks around a word do not belong to it.
 
-An index holds a bounded number of items and is sent to every task; larger benchmarks are
-split over several indexes, and each reads the documents once within the same scan.
+An index holds a bounded number of items and is sent to every task. Larger benchmarks are
+split over several indexes. Each reads the documents once, and its leaks are written before
+the next is made, so that no more than one index is in memory.
 """
 
 from __future__ import annotations
@@ -24,14 +25,16 @@ import math
 import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.shingles import WordHashes, run_hashes
+from tally.session import save_and_reread
 
 MIN_SCORE = 0.5
 MIN_OVERLAP = 0.5
@@ -64,13 +67,27 @@ def find_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", leaks_
     asked = items.select(F.col("item_id").cast("string").alias("item_id"), F.coalesce("question", F.lit("")).alias("q"), F.coalesce("answer", F.lit("")).alias("a"))
     asked = asked.where("item_id is not null").distinct()
     parts = max(math.ceil(asked.count() / ITEMS_PER_INDEX), 1)
-    found = F.array().cast(_LEAKS)
+    if parts == 1:
+        return docs.withColumn(leaks_col, _searched(asked, text_col))
+    # Leaks of several indexes meet by the digest of their text.
+    digest = F.sha2(F.col(text_col).cast("binary"), 256)
+    written = []
     for i in range(parts):
         # About ITEMS_PER_INDEX items at a time.
-        rows = asked.where(F.pmod(F.xxhash64("item_id", "q", "a"), F.lit(parts)) == i).collect()
-        if rows:
-            found = F.concat(found, _searcher([tuple(r) for r in rows])(F.coalesce(text_col, F.lit(""))))
-    return docs.withColumn(leaks_col, found)
+        part = asked.where(F.pmod(F.xxhash64("item_id", "q", "a"), F.lit(parts)) == i)
+        leaks = docs.select(digest.alias("_digest"), F.explode(_searched(part, text_col)).alias("leak"))
+        written.append(save_and_reread(leaks, "leaks"))
+    match = F.max(F.struct("leak.score", "leak.question_overlap", "leak.answer_overlap"))
+    best = reduce(DataFrame.unionByName, written).groupBy("_digest", "leak.item_id").agg(match.alias("match"))
+    found = best.groupBy("_digest").agg(F.sort_array(F.collect_list(F.struct("item_id", "match.*"))).alias("_found"))
+    joined = docs.join(found, digest == F.col("_digest"), "left").withColumn(leaks_col, F.coalesce("_found", F.array().cast(_LEAKS)))
+    return joined.drop("_digest", "_found")
+
+
+def _searched(items: DataFrame, text_col: str) -> Column:
+    """The leaks of each text, from one index over all ``items``."""
+    rows = [tuple(r) for r in items.collect()]
+    return _searcher(rows)(F.coalesce(text_col, F.lit(""))) if rows else F.array().cast(_LEAKS)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:

@@ -187,6 +187,19 @@ def test_benchmark_items_are_found(spark):
     assert decontamination.drop_contaminated(docs, asked.where("false")).count() == len(rows)
 
 
+def test_large_benchmarks_are_searched_in_parts(spark, monkeypatch):
+    """Every id stands for two items, which can fall into different parts."""
+    rng = np.random.default_rng(14)
+    items = [(i % 12, " ".join(words(rng, 30, 5_000)), " ".join(words(rng, 6, 5_000))) for i in range(24)]
+    rows = [(i, f"{items[i][1]} {items[i][2]} {items[i + 12][1]} {items[i + 12][2]}") for i in range(12)] + [(50, None), (51, ""), (0, "other")]
+    asked, docs = spark.createDataFrame(items, "item_id long, question string, answer string"), spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(decontamination, "ITEMS_PER_INDEX", 8)
+    found = decontamination.find_leaks(docs, asked)
+    assert "ArrowEvalPython" not in found._jdf.queryExecution().toString()
+    got = sorted((r.doc_id, [x.item_id for x in r.leaks]) for r in found.collect())
+    assert got == sorted([(i, [str(i)]) for i in range(12)] + [(50, []), (51, []), (0, [])])
+
+
 def test_short_answers_with_marks_are_found():
     """Made-up items whose answer has few words, one of them with marks attached."""
     rng = np.random.default_rng(11)
