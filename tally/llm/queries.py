@@ -6,9 +6,12 @@ benchmark as Parquet, and returns a DataFrame over all rows.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from tally.llm.compression_quality import fit_quality, score_quality
 from tally.llm.decontamination import find_leaks, split_items
 from tally.llm.html_text import main_texts
@@ -18,6 +21,7 @@ from tally.llm.mixing import mix_sources, tempered_weights
 from tally.llm.near_dedup import near_duplicates
 from tally.llm.quality_rules import judge_quality
 from tally.llm.sharding import shard
+from tally.llm.token_alignment import align_tokens, score_links
 from tally.llm.url_reputation import SUFFIXES, judge_urls, url_host
 
 BLOCKED_URLS = ["net/", "example.com/de/"]
@@ -116,3 +120,29 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, distances from usual text and the verdict of each document."""
     return judge_quality(_read(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's token ids, and of the bytes that they decode to.
+
+    ``tokenizers`` is the folder of vocabulary files, by default that of TOKENIZER_DIR.
+    """
+    ranks = read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    decoded = decode_ids(encode_texts(_read(spark, folder, "documents").select("doc_id", "text"), ranks), ranks)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, with a digest of the groups."""
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, os.path.join(files, "byte_bpe_50k.json"), os.path.join(files, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    scored = score_links(aligned.withColumn("groups_sha256", digest).drop("text", "groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
