@@ -16,6 +16,7 @@ import base64
 import json
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +72,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
         for batch in batches:
             found = [encoder.encode(text.as_py()) for text in batch]
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]).astype(np.int32))
+            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]))
 
     return docs.withColumn(ids_col, encode(F.coalesce(F.col(text_col), F.lit(""))))
 
@@ -85,13 +86,24 @@ def decode_ids(docs: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", b
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = {i: data for data, i in ranks.items()}
+        token = TokenBytes((i, data) for data, i in ranks.items())
         for batch in batches:
-            yield pa.array([None if ids.as_py() is None else b"".join(token.get(i, b"") for i in ids.values.to_pylist()) for ids in batch], pa.binary())
+            # The ids of all rows one after the other, where -1 stands for a missing one.
+            ids = batch.flatten().fill_null(-1).to_numpy()
+            ends = np.cumsum([0, *batch.value_lengths().fill_null(0).to_pylist()]).tolist()
+            found = [b"".join(map(token.__getitem__, ids[i:j].tolist())) for i, j in pairwise(ends)]
+            yield pa.array(found, pa.binary(), mask=batch.is_null().to_numpy(zero_copy_only=False))
 
     return docs.withColumn(bytes_col, decode(ids_col))
 
 
+class TokenBytes(dict):
+    """The bytes of each id; none for an id that the vocabulary lacks."""
+
+    def __missing__(self, i: int) -> bytes:
+        return b""
+
+
 class Encoder:
     """A tiktoken encoding that takes texts of any length and kind."""
 
@@ -101,7 +113,7 @@ class Encoder:
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a whole text."""
         if not text:
-            return np.empty(0, np.uint32)
+            return np.empty(0, np.int32)
         if len(text) <= LONG_RUN:
             return self._matched(text)
         found, start = [], 0
@@ -109,7 +121,7 @@ class Encoder:
             found += self._chunks(text, start, run.start())
             # The last of the white space belongs to what follows.
             start = run.end() if run.end() == len(text) else run.end() - 1
-            found.append(np.array(self.encoding._encode_single_piece(text[run.start() : start]), np.uint32))
+            found.append(np.array(self.encoding._encode_single_piece(text[run.start() : start]), np.int32))
         found += self._chunks(text, start, len(text))
         return np.concatenate(found)
 
@@ -123,4 +135,4 @@ class Encoder:
         yield self._matched(text[start:end])
 
     def _matched(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, disallowed_special=())
+        return np.array(self.encoding.encode_ordinary(text), np.int32)
