@@ -30,7 +30,7 @@ from tally.llm.byte_bpe import Encoder, read_ranks
 from tally.session import save_and_reread
 
 # Characters of text that are aligned at once.
-SLICE = 1_000_000
+SLICE = 250_000
 _ALIGNMENT = (
     "struct<n_a:long,n_b:long,n_groups:long,n_links:long,groups:string,"
     "same:array<struct<a:int,times:int>>,links:array<struct<a:int,b:int,times:int>>>"
@@ -59,7 +59,7 @@ def align_tokens(docs: DataFrame, byte_bpe: str, pieces: str, text_col: str = "t
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = Aligner(ranks, model)
         for batch in batches:
-            yield pa.concat_arrays([aligner.align(texts) for texts in _slices(batch.to_pylist())])
+            yield from map(aligner.align, _slices(batch.to_pylist()))
 
     own = [c for c in docs.columns if c not in COLUMNS]
     aligned = docs.select(*own, align(F.coalesce(F.col(text_col), F.lit(""))).alias("links"))
@@ -146,6 +146,7 @@ class Aligner:
             self.bytes_a[i] = token
         self.bytes_b = [self._piece_bytes(i) for i in range(self.pieces.vocab_size())]
         self.sizes = [np.array(list(map(len, x)), np.int64) for x in (self.bytes_a, self.bytes_b)]
+        self.digits = _digits(max(map(len, self.sizes)))
         whole = {x: i for i, x in enumerate(self.bytes_b) if not (self.pieces.is_byte(i) or self.pieces.is_control(i) or self.pieces.is_unknown(i))}
         self.same = np.array([whole.get(x, -1) for x in self.bytes_a], np.int64)
 
@@ -157,21 +158,26 @@ class Aligner:
         none = np.empty(0, np.int64)
         for text, b in zip(texts, self.pieces.encode(texts, num_threads=1), strict=True):
             data = b" " + text.encode()
-            a = self.encoder.encode(" " + text)
-            kept = text and b"".join(map(self.bytes_b.__getitem__, b)) == data == b"".join(map(self.bytes_a.__getitem__, a.tolist()))
-            yield (a.astype(np.int64), np.array(b, np.int64)) if kept else (none, none)
+            # A byte-level vocabulary has a token for every byte, so side a keeps all of them.
+            kept = text and b"".join(map(self.bytes_b.__getitem__, b)) == data
+            yield (self.encoder.encode(" " + text), np.array(b, np.int64)) if kept else (none, none)
 
     def align(self, texts: list[str]) -> pa.StructArray:
         """The alignment of each text, as a row with the columns of :func:`align_tokens`."""
         encoded = list(self._encode(texts))
         n_a, n_b = (np.array([len(x[side]) for x in encoded], np.int64) for side in (0, 1))
         a, b = (np.concatenate([np.empty(0, np.int64), *[x[side] for x in encoded]]) for side in (0, 1))
-        ends_a, ends_b = self.sizes[0][a].cumsum(), self.sizes[1][b].cumsum()
-        text_ends = np.concatenate([[0], ends_a])[n_a.cumsum()]
+        sizes_a, sizes_b = self.sizes[0][a], self.sizes[1][b]
+        text_ends = np.concatenate([[0], sizes_a.cumsum()])[n_a.cumsum()]
+        # Which side's tokens end before each byte.
+        ending = np.zeros((2, int(text_ends[-1]) + 1 if len(texts) else 1), bool)
+        ending[0, sizes_a.cumsum()] = ending[1, sizes_b.cumsum()] = True
         # Between two neighboring ends, of whichever side, one token of each side overlaps: a link.
-        ends = np.union1d(ends_a, ends_b)
-        at_a, at_b, text = (np.searchsorted(x, ends) for x in (ends_a, ends_b, text_ends))
-        both = (ends_a[at_a] == ends) & (ends_b[at_b] == ends)
+        ends = np.flatnonzero(ending[0] | ending[1])
+        in_a, in_b = ending[:, ends]
+        both = in_a & in_b
+        at_a, at_b, group = (x.cumsum() - x for x in (in_a, in_b, both))
+        text = np.searchsorted(text_ends, ends)
         per_text = lambda x: np.bincount(x, minlength=len(texts))
 
         link_a, link_b = a[at_a], b[at_b]
@@ -189,39 +195,40 @@ class Aligner:
             "n_b": pa.array(n_b),
             "n_groups": pa.array(per_text(text[both])),
             "n_links": pa.array(per_text(text)),
-            "groups": _written_groups((a, ends_a), (b, ends_b), ends[both], n_a + n_b, text_ends),
+            "groups": self._written_groups((a, b), (group[in_a], group[in_b]), (both[in_a], both[in_b]), n_a, n_b),
             "same": listed(same, a=pair_a, times=times),
             "links": listed(~same, a=pair_a, b=pair_b, times=times),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
+    def _written_groups(self, ids: tuple, groups: tuple, last: tuple, n_a: np.ndarray, n_b: np.ndarray) -> pa.StringArray:
+        """The groups of each text, as in ``5,6|9;7|4``, from the tokens' groups and whether they are the last there.
+
+        Ids become rows of digits and a separator, which are put in order and joined without
+        the places left empty.
+        """
+        held = [np.bincount(g, minlength=int(last[0].sum())) for g in groups]
+        before = [h.cumsum() - h for h in held]
+        # Behind the tokens of its own side come those of the other side's earlier groups; b follows a.
+        places = np.arange(len(ids[0])) + before[1][groups[0]], np.arange(len(ids[1])) + (before[0] + held[0])[groups[1]]
+        written = np.empty((len(ids[0]) + len(ids[1]), self.digits.shape[1] + 1), np.uint8)
+        for own, place, is_last, separator in zip(ids, places, last, b"|;", strict=True):
+            written[place, :-1] = self.digits[own]
+            written[place, -1] = np.where(is_last, separator, ord(","))
+        upto = (n_a + n_b).cumsum()
+        written[upto[n_a > 0] - 1, -1] = 0
+        sizes = np.concatenate([[0], np.count_nonzero(written, axis=1).cumsum()])
+        starts = sizes[np.concatenate([[0], upto])].astype(np.int32)
+        return pa.StringArray.from_buffers(len(n_a), pa.py_buffer(starts), pa.py_buffer(written[written > 0]))
+
+
 def _starts(lengths: np.ndarray) -> pa.Array:
     return pa.array(np.concatenate([[0], lengths.cumsum()]).astype(np.int32))
 
 
-def _written_groups(side_a: tuple[np.ndarray, np.ndarray], side_b: tuple[np.ndarray, np.ndarray], ends: np.ndarray, tokens: np.ndarray, text_ends: np.ndarray) -> pa.StringArray:
-    """The groups of each text, as in ``5,6|9;7|4``.
-
-    Ids become rows of digits and a separator, which are put in order and joined without the
-    places left empty.
-    """
-    groups = [np.searchsorted(ends, x[1]) for x in (side_a, side_b)]
-    # Behind the tokens of its own side come those of the other side's earlier groups; b follows a.
-    places = [
-        np.arange(len(groups[0])) + np.searchsorted(groups[1], groups[0], "left"),
-        np.arange(len(groups[1])) + np.searchsorted(groups[0], groups[1], "right"),
-    ]
-    width = len(str(max((int(x[0].max()) for x in (side_a, side_b) if len(x[0])), default=0)))
-    powers = 10 ** np.arange(width - 1, -1, -1)
-    written = np.zeros((int(tokens.sum()), width + 1), np.uint8)
-    for (ids, token_ends), group, place, last in zip((side_a, side_b), groups, places, b"|;", strict=True):
-        digits = ids[:, None] // powers
-        written[place, :width] = np.where((digits > 0) | (powers == 1), digits % 10 + ord("0"), 0)
-        separator = np.where(token_ends == ends[group], last, ord(",")) if len(group) else np.empty(0)
-        if last == ord(";"):
-            separator[np.isin(token_ends, text_ends)] = 0
-        written[place, width] = separator
-    sizes = np.concatenate([[0], np.count_nonzero(written, axis=1).cumsum()])
-    starts = sizes[np.concatenate([[0], tokens.cumsum()])].astype(np.int32)
-    return pa.StringArray.from_buffers(len(tokens), pa.py_buffer(starts), pa.py_buffer(written[written > 0]))
+def _digits(count: int) -> np.ndarray:
+    """The decimal digits of each number below ``count`` as ASCII, with zero bytes in front."""
+    texts = [str(i).encode() for i in range(count)]
+    width = len(texts[-1])
+    return np.frombuffer(b"".join(x.rjust(width, b"\0") for x in texts), np.uint8).reshape(count, width)
