@@ -16,6 +16,7 @@ DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 NAN_TEXT = "NaN"
 
 MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -39,6 +40,11 @@ def is_decimal_or_nan(c: Column | str) -> Column:
     return col.rlike(DECIMAL_PATTERN) | (col == F.lit(NAN_TEXT))
 
 
+def utc_hour(ts: Column | str) -> Column:
+    """The start of a timestamp's UTC hour, whatever the session time zone."""
+    return F.timestamp_micros((F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR)).cast("long"))
+
+
 def utc_day(ts: Column | str) -> Column:
     """The UTC calendar day of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -149,8 +149,10 @@ def current_ratings(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_current(existing: DataFrame, events: DataFrame) -> DataFrame:
-    """Fold new events into a current-ratings table (same columns as :func:`current_ratings`)."""
+def merge_current(existing: DataFrame | None, events: DataFrame) -> DataFrame:
+    """Fold new events into a current-ratings table, if there is one (same columns as :func:`current_ratings`)."""
+    if existing is None:
+        return current_ratings(events)
     cols = ["user_id", "item_id", "rated_at", "ingested_at", "event_id", "rating"]
     both = existing.select(*cols).unionByName(usable_for_current(events).select(*cols))
     return current_ratings(both)

@@ -11,7 +11,9 @@ Two plans, chosen by a size check on the like table (one row per liked (user, it
   and the left side is hash-partitioned by user. The self-join on the item, the distinct
   pairs, the expansion into neighbor likes, the sum per (user, item) and the anti join
   then all run inside the tasks of that one partitioning; no large shuffle happens, and
-  each user's work is bounded by the size of the broadcast table.
+  each user's work is bounded by the size of the broadcast table. Where popular items make
+  most users neighbors, support is taken from the other side: all likes of an item, less
+  those of the few users who are no neighbors.
 * **Larger tables**: shuffle joins, with keys holding many rows spread over a grid of
   tasks (:mod:`tally.operators.skew`), and partial aggregation before every shuffle.
 
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from tally.operators.components import connected_components
 from tally.operators.ordering import top_k_per_group
 from tally.operators.skew import grid_join
-from tally.session import shared_dir
+from tally.session import save_and_reread, shared_dir
 
 LIKE_THRESHOLD = 3.0
 # Largest like table (rows of distinct liked (user, item)) that is broadcast.
@@ -154,10 +156,68 @@ def neighbor_candidates(like_rows: DataFrame, users: DataFrame | None = None) ->
     ).drop("_k")
 
 
+def _support_by_complement(table: LikeTable, users: DataFrame | None) -> DataFrame:
+    """Neighbors' like lines per (user, item), own likes included, for a small like table.
+
+    Each user meets the users of every item they like. If those are up to half of all users,
+    their likes are added up. Otherwise the likes of all users are taken, and those of the
+    strangers (users never met) and of the user are subtracted. So no user expands the likes of
+    more than half of all users.
+    """
+    liking = table.counts.groupBy("item_id").agg(F.collect_list("user_id").alias("likers"))
+    own = table.pairs if users is None else table.pairs.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    met = own.repartition(table.tasks(), "user_id").join(F.broadcast(liking), "item_id").groupBy("user_id").agg(F.array_distinct(F.flatten(F.collect_list("likers"))).alias("met"))
+    # The table is small, and so is the list of its users. One text is planned faster than many numbers.
+    ids = ",".join(str(r[0]) for r in table.counts.select("user_id").distinct().collect())
+    everyone = F.split(F.lit(ids), ",").try_cast("array<long>")
+    signed = lambda ids, sign: F.transform(ids, lambda v: F.struct(F.lit(False).alias("all_users"), v.alias("neighbor_id"), F.lit(sign).alias("sign")))
+    myself = F.array("user_id")
+    whole = F.array(F.struct(F.lit(True).alias("all_users"), F.lit(0).cast("long").alias("neighbor_id"), F.lit(1).alias("sign")))
+    few = 2 * F.size("met") <= F.size(everyone)
+    terms = F.when(few, signed(F.array_except("met", myself), 1)).otherwise(F.concat(whole, signed(F.concat(F.array_except(everyone, F.col("met")), myself), -1)))
+    totals = table.counts.groupBy("item_id").agg(F.sum("likes").alias("likes")).select(F.lit(True).alias("all_users"), F.lit(0).cast("long").alias("neighbor_id"), "item_id", "likes")
+    each = table.counts.select(F.lit(False).alias("all_users"), F.col("user_id").alias("neighbor_id"), "item_id", "likes")
+    expanded = met.select("user_id", F.explode(terms).alias("t")).select("user_id", "t.*").join(F.broadcast(each.unionByName(totals)), ["all_users", "neighbor_id"])
+    return expanded.groupBy("user_id", "item_id").agg(F.sum(F.col("sign") * F.col("likes")).alias("support")).where("support > 0")
+
+
+def neighbor_support(table: LikeTable, users: DataFrame | None = None) -> DataFrame:
+    """Per (user, item), whether the user likes it or not: support, the neighbors' like lines of the item."""
+    if table.small:
+        return _support_by_complement(table, users)
+    return _expanded(table, users).groupBy("user_id", "item_id").agg(F.sum("likes").alias("support"))
+
+
+def support_changes(old: DataFrame, new: DataFrame, changes: DataFrame) -> DataFrame:
+    """How support (see :func:`neighbor_support`) changes with some likes: user_id, item_id, change.
+
+    ``old`` and ``new`` are the distinct likes before and after, and ``changes`` the likes that
+    were added (``sign`` 1) or withdrawn (-1). Only users with changes, their neighbors and the
+    likes of both are looked at: a user's new neighbor adds all their likes, a lost one takes them
+    away, and a neighbor's own change counts for all who were neighbors before.
+    """
+    active = changes.select("user_id").distinct()
+
+    def around(likes: DataFrame) -> DataFrame:
+        mine = likes.join(active, "user_id", "left_semi")
+        met = mine.join(likes.withColumnRenamed("user_id", "neighbor_id"), "item_id").where("user_id != neighbor_id")
+        return met.select("user_id", "neighbor_id").distinct()
+
+    before = save_and_reread(around(old), "neighbors-before")
+    both = before.withColumn("sign", F.lit(-1)).unionByName(around(new).withColumn("sign", F.lit(1)))
+    turned = save_and_reread(both.groupBy("user_id", "neighbor_id").agg(F.sum("sign").alias("sign")).where("sign != 0"), "neighbor-changes")
+    # Neighbors without changes of their own see the same from the other side.
+    mirrored = turned.join(active.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id", "left_anti")
+    turned = turned.unionByName(mirrored.select(F.col("neighbor_id").alias("user_id"), F.col("user_id").alias("neighbor_id"), "sign"))
+    gained = turned.join(new.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id").select("user_id", "item_id", "sign")
+    told = before.join(changes, "user_id").select(F.col("neighbor_id").alias("user_id"), "item_id", "sign")
+    return gained.unionByName(told).groupBy("user_id", "item_id").agg(F.sum("sign").alias("change")).where("change != 0")
+
+
 def recommendation_support(like_rows: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Per (user, item not liked by the user): support, the neighbors' like lines of the item."""
     table = LikeTable(like_rows)
-    summed = _expanded(table, users).groupBy("user_id", "item_id").agg(F.sum("likes").alias("support"))
+    summed = neighbor_support(table, users)
     # Own likes are removed after the sum. Written as an anti join, Catalyst would move
     # it below the aggregate (its keys are the grouping keys) and probe every expanded
     # row instead of every (user, item).

@@ -450,6 +450,27 @@ FROM pairs p JOIN like_set l ON l.user_id = p.neighbor_id
 WHERE NOT EXISTS (SELECT 1 FROM like_set s WHERE s.user_id = p.user_id AND s.item_id = l.item_id)
 GROUP BY p.user_id, l.item_id"""
 
+EARLIER_RATINGS = """
+WITH dated AS (SELECT DISTINCT event_id, user_id, item_id, rated_at, CASE WHEN NOT isnan(rating) THEN rating END AS r FROM rating_log WHERE rated_at IS NOT NULL)
+SELECT event_id,
+    count(r) OVER of_item AS item_ratings, avg(r) OVER of_item AS item_mean,
+    CASE WHEN user_id IS NULL THEN 0 ELSE count(r) OVER of_user END AS user_ratings,
+    CASE WHEN user_id IS NOT NULL THEN avg(r) OVER of_user END AS user_mean
+FROM dated
+WINDOW of_item AS (PARTITION BY item_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+    of_user AS (PARTITION BY user_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+"""
+
+TITLES_IN_LINES = r"""
+WITH phrases AS (
+    SELECT item_id, list_transform(regexp_extract_all(regexp_replace(title, '\([0-9]{4}\)[^\p{L}\p{M}\p{N}]*$', ''), '[\p{L}\p{M}\p{N}]+'), lambda x: lower(x)) AS words FROM movies
+), lines AS (
+    SELECT line_id, list_transform(regexp_extract_all(line, '[\p{L}\p{M}\p{N}]+'), lambda x: lower(x)) AS words FROM text_lines
+), starts AS (SELECT line_id, words, unnest(range(len(words))) AS pos FROM lines)
+SELECT line_id, CAST(pos AS INTEGER) AS pos, item_id
+FROM starts JOIN phrases ON starts.words[pos + 1] = phrases.words[1] AND starts.words[pos + 1 : pos + len(phrases.words)] = phrases.words
+"""
+
 EXPECTED: dict[str, str] = {
     "tokenize": TOKENS,
     "word_count": WORD_COUNTS,
@@ -502,6 +523,8 @@ EXPECTED: dict[str, str] = {
     "reading_outliers": READINGS_BEYOND_QUARTILES,
     "document_keywords": TEN_KEYWORDS_PER_DOCUMENT,
     "recommendation_backtest": FORESEEN_LIKES,
+    "rating_context": EARLIER_RATINGS,
+    "title_mentions_job": TITLES_IN_LINES,
     "rating_log_validation": EVENT_PROBLEMS,
     "rating_log_upsert": CURRENT_RATINGS,
     "read_files": FILES_UNDER_LANDING,

@@ -13,22 +13,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.operators import ranking, readings, recommend, words
-from tally.operators.events import current_ratings, merge_current, validation_problems
+from tally.operators import audience, phrases, ranking, readings, recommend, words
+from tally.operators.events import current_ratings, merge_current, usable_for_current, validation_problems
 from tally.operators.interactions import users_by_item
 from tally.sources import files, parse
+from tally.sources.buckets import read_buckets, update_buckets
 from tally.sources.sinks import (
     OutputExistsError,
     path_exists,
-    read_latest_version,
     write_key_values,
     write_table,
     write_table_once,
     write_text_lines,
-    write_next_version,
 )
 
 
+# Line ids of a common word that may share a file of the word index.
+POSITIONS_BLOCK = 1_000_000
+
+
 def _set_aside(classified: DataFrame, out: str, quarantine: str) -> None:
     """Write the malformed lines to ``quarantine``, unless the job's output exists.
 
@@ -188,16 +191,15 @@ def landed_ratings_ingest(stored: DataFrame, table: str, quarantine: str, damage
 
 
 def rating_log_upsert(events: DataFrame, table: str) -> DataFrame:
-    """Merge events into the versioned current-ratings table and return the new version.
+    """Merge events into the current-ratings table and return it as it is then.
 
     The merge keeps per (user, item) the latest event by (rated_at, ingested_at,
-    event_id), so applying the same events again, in any batches, changes nothing.
+    event_id), so applying the same events again, in any batches, changes nothing. Only
+    the buckets of users with new events are rewritten.
     """
-    spark = events.sparkSession
-    existing = read_latest_version(spark, table)
-    merged = current_ratings(events) if existing is None else merge_current(existing, events)
-    number = write_next_version(merged, table)
-    return spark.read.parquet(f"{table.rstrip('/')}/version={number:08d}")
+    update_buckets(usable_for_current(events), table, "user_id", merge_current)
+    found = read_buckets(events.sparkSession, table)
+    return current_ratings(events.where("false")) if found is None else found
 
 
 def rating_log_validation_job(events: DataFrame, movies: DataFrame, out: str) -> DataFrame:
@@ -205,3 +207,19 @@ def rating_log_validation_job(events: DataFrame, movies: DataFrame, out: str) ->
     report = validation_problems(events, movies)
     write_table(report, out)
     return report.sparkSession.read.parquet(out)
+
+
+def active_users_job(events: DataFrame, table: str) -> DataFrame:
+    """Write one summary of users per day to ``table`` and return the users of every range, read from it."""
+    write_table_once(audience.daily_users(events), table)
+    return audience.active_users(events.sparkSession.read.parquet(table))
+
+
+def title_mentions_job(lines: DataFrame, movies: DataFrame, index: str) -> DataFrame:
+    """Write the word positions of ``lines`` to ``index`` and return the places that name a catalog title.
+
+    The index is sorted by word within each file, so that a later search skips most of it.
+    """
+    positions = phrases.word_positions(lines)
+    write_table_once(positions.repartition("word", F.floor(F.col("line_id") / POSITIONS_BLOCK)).sortWithinPartitions("word", "line_id", "pos"), index)
+    return phrases.find_phrases(lines.sparkSession.read.parquet(index), phrases.title_phrases(movies))

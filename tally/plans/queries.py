@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.operators import context, drift, factors, influence, patterns
 from tally.operators import events as ev
 from tally.operators import interactions as inter
 from tally.operators import models, ranking, readings, recommend, similarity, summaries, words
@@ -101,6 +102,10 @@ def reading_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return readings.reading_outliers(_readings(spark, folder))
 
 
+def reading_drift_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    return drift.drift_alarms(_readings(spark, folder))
+
+
 def classify_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return readings.classify_tokens(_lines(spark, folder, "reading_lines")).select("line_id", "pos", "token", "is_reading")
 
@@ -209,6 +214,14 @@ def neighbor_hops(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.neighbor_hops(_likes(spark, folder))
 
 
+def frequent_liked_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.frequent_liked_sets(_likes(spark, folder))
+
+
+def like_graph_influence(spark: SparkSession, folder: str) -> DataFrame:
+    return influence.like_graph_influence(_likes(spark, folder))
+
+
 def item_popularity(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.item_popularity(_ratings(spark, folder))
 
@@ -303,6 +316,19 @@ def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
     return ev.approx_distinct_users(_events(spark, folder))
 
 
+def active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users in the 7, 30 and 365 days up to each day, from a written table of daily summaries."""
+    return jobs.active_users_job(_events(spark, folder), fresh_path(spark, "daily_users"))
+
+
+def rating_context(spark: SparkSession, folder: str) -> DataFrame:
+    return context.rating_context(_events(spark, folder))
+
+
+def rating_factors(spark: SparkSession, folder: str) -> DataFrame:
+    return factors.rating_factors(_events(spark, folder))
+
+
 def rating_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return models.predict_ratings(_events(spark, folder))
 
@@ -394,6 +420,10 @@ def top_ten_items_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.top_ten_items_job(_lines(spark, folder, "packed_lines"), fresh_path(spark, "top_ten_items"))
 
 
+def title_mentions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.title_mentions_job(_lines(spark, folder, "text_lines"), _movies(spark, folder), fresh_path(spark, "word_positions"))
+
+
 def users_of_item_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.users_of_item_job(
         _lines(spark, folder, "interaction_lines"), fresh_path(spark, "users_of_item"), fresh_path(spark, "quarantine")

@@ -270,5 +270,5 @@ def timed_interactions(lines: DataFrame) -> DataFrame:
         F.get(parts, 0).alias("user_id"),
         item_t.try_cast("long").alias("item_id"),
         stars_t.try_cast("long").alias("stars"),
-        F.when(F.abs(epoch) <= LATEST_SECOND, F.timestamp_seconds(epoch)).alias("rated_at"),
+        F.when(epoch.between(-LATEST_SECOND, LATEST_SECOND), F.timestamp_seconds(epoch)).alias("rated_at"),
     )

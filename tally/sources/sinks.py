@@ -138,16 +138,10 @@ def read_latest_version(spark: SparkSession, table: str, prefix: str = VERSION_P
     return spark.read.parquet(f"{table.rstrip('/')}/{versions[-1][1]}")
 
 
-def write_next_version(df: DataFrame, table: str) -> int:
-    """Publish ``df`` as the next version of a versioned table and return its number.
-
-    Earlier versions stay in place for readers that already opened them.
-    """
-    spark = df.sparkSession
-    versions = _versions(spark, table)
-    number = (versions[-1][0] + 1) if versions else 1
-    write_table(df, f"{table.rstrip('/')}/{VERSION_PREFIX}{number:08d}")
-    return number
+def latest_version(spark: SparkSession, table: str, prefix: str = VERSION_PREFIX) -> int | None:
+    """The number of the newest published version, or None when there is none."""
+    versions = _versions(spark, table, prefix)
+    return versions[-1][0] if versions else None
 
 
 def read_back_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -69,4 +69,4 @@ def stream_ratings_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     state, out, ck = fresh_path(spark, "current_ratings"), fresh_path(spark, "recommendations"), fresh_path(spark, "checkpoint")
     jobs.recommendations_stream(_source(spark, folder, "rating_log"), state, out, ck)
-    return jobs.recommendations_now(spark, out)
+    return jobs.recommendations_now(spark, state, out)

@@ -97,6 +97,23 @@ def test_upsert_is_idempotent_and_keeps_newest(spark, scratch):
     assert [(r.user_id, r.item_id, r.rating, r.event_id) for r in last.collect()] == [(7, 10, 2.0, 2)]
 
 
+def test_upsert_rewrites_only_the_buckets_of_new_events(spark, scratch):
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    schema = "event_id long, user_id long, item_id long, rating double, rated_at timestamp, ingested_at timestamp"
+    events = lambda users, at: spark.createDataFrame([(u, u, 1, 4.0, at, at) for u in users], schema)
+    table = os.path.join(scratch, "current")
+    before = jobs.rating_log_upsert(events(range(500), t0), table)
+    files = set(before.inputFiles())
+    after = jobs.rating_log_upsert(events([3], t0 + dt.timedelta(days=1)), table)
+    assert len(files) == 64 and len(files - set(after.inputFiles())) == 1
+    # Who opened the table before the merge still reads it as it was.
+    assert before.where("rated_at > timestamp'2026-03-01 12:00:00'").count() == 0 and before.count() == after.count() == 500
+    assert [r.user_id for r in after.where("rated_at > timestamp'2026-03-01 12:00:00'").collect()] == [3]
+    # Files without a list, as a stopped merge leaves them, are not part of the table.
+    os.makedirs(os.path.join(table, "data-stopped", "bucket=1"))
+    assert jobs.rating_log_upsert(events([], t0), table).count() == 500
+
+
 def test_file_table_readers(spark, scratch):
     # Made-up files for the test: paths, a binary blob and deliberately invalid UTF-8.
     blob = bytes(range(256)) * 20

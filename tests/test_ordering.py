@@ -49,8 +49,8 @@ def test_line_terminators_belong_to_tokens(spark):
 
 
 def test_epoch_beyond_timestamps(spark):
-    got = parse.timed_interactions(lines_df(spark, ["u\t5\t3\t99999999999999999", "u\t6\t3\t0"])).orderBy("line_id").collect()
-    assert got[0].rated_at is None and got[1].rated_at is not None
+    got = parse.timed_interactions(lines_df(spark, ["u\t5\t3\t99999999999999999", "u\t6\t3\t0", f"u\t7\t3\t{-(2**63)}"])).orderBy("line_id").collect()
+    assert got[0].rated_at is None and got[1].rated_at is not None and got[2].rated_at is None
 
 
 def test_job_runs_again_after_a_stop_between_its_outputs(spark, scratch):
