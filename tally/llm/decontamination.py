@@ -16,7 +16,8 @@ encoded. Marks around a word do not belong to it.
 
 An index holds a bounded number of items and is sent to every task. Larger benchmarks are
 split over several indexes. Each reads the documents once, and its leaks are written before
-the next is made, so that no more than one index is in memory.
+the next is made, so that no more than one index is in memory. How rare words are is counted over
+all items beforehand, so that an item's scores do not depend on the index it falls into.
 """
 
 from __future__ import annotations
@@ -52,6 +53,8 @@ _BLOCK = 2
 # Words kept per worker; the table starts anew when it is full.
 _MAX_WORDS = 500_000
 _K1, _B = 1.2, 0.75
+_NO_WORD = -2
+_ASCII_MARKS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 _LEAKS = "array<struct<item_id:string,score:double,question_overlap:double,answer_overlap:double>>"
 
 
@@ -69,30 +72,51 @@ def find_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", leaks_
     parts = max(math.ceil(asked.count() / ITEMS_PER_INDEX), 1)
     if parts == 1:
         return docs.withColumn(leaks_col, _searched(asked, text_col))
+    asked = save_and_reread(asked.withColumn("part", F.pmod(F.xxhash64("item_id", "q", "a"), F.lit(parts)).cast("int")), "benchmark-items")
+    words = save_and_reread(asked.select("part", "q", "a").mapInPandas(_entry_words, "part int, word binary, entries long, length long"), "benchmark-words")
+    # One row for each distinct word of the benchmark, and one without a word for all entries.
+    spread = save_and_reread(words.groupBy("word").agg(F.sum("entries").alias("entries"), F.sum("length").alias("length")), "word-spread")
+
     # Leaks of several indexes meet by the digest of their text.
-    digest = F.sha2(F.col(text_col).cast("binary"), 256)
+    rows = docs.select(F.struct("*").alias("row"), F.sha2(F.col(text_col).cast("binary"), 256).alias("digest"))
     written = []
     for i in range(parts):
-        # About ITEMS_PER_INDEX items at a time.
-        part = asked.where(F.pmod(F.xxhash64("item_id", "q", "a"), F.lit(parts)) == i)
-        leaks = docs.select(digest.alias("_digest"), F.explode(_searched(part, text_col)).alias("leak"))
+        # About ITEMS_PER_INDEX items at a time, and their words.
+        own = spread.join(words.where(F.col("part") == i).select("word").distinct(), spread["word"].eqNullSafe(words["word"]), "left_semi")
+        known = {r["word"] and bytes(r["word"]): (r["entries"], r["length"]) for r in own.collect()}
+        part = asked.where(F.col("part") == i).select("item_id", "q", "a")
+        leaks = rows.select("digest", F.explode(_searched(part, f"row.{text_col}", known)).alias("leak"))
         written.append(save_and_reread(leaks, "leaks"))
     match = F.max(F.struct("leak.score", "leak.question_overlap", "leak.answer_overlap"))
-    best = reduce(DataFrame.unionByName, written).groupBy("_digest", "leak.item_id").agg(match.alias("match"))
-    found = best.groupBy("_digest").agg(F.sort_array(F.collect_list(F.struct("item_id", "match.*"))).alias("_found"))
-    joined = docs.join(found, digest == F.col("_digest"), "left").withColumn(leaks_col, F.coalesce("_found", F.array().cast(_LEAKS)))
-    return joined.drop("_digest", "_found")
+    best = reduce(DataFrame.unionByName, written).groupBy("digest", "leak.item_id").agg(match.alias("match"))
+    found = best.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("item_id", "match.*"))).alias("found"))
+    joined = rows.join(found, "digest", "left").withColumn("found", F.coalesce("found", F.array().cast(_LEAKS)))
+    own = [c for c in docs.columns if c.lower() != leaks_col.lower()]
+    return joined.select(*[F.col("row")[c].alias(c) for c in own], F.col("found").alias(leaks_col))
 
 
-def _searched(items: DataFrame, text_col: str) -> Column:
+def _searched(items: DataFrame, text_col: str, spread: dict | None = None) -> Column:
     """The leaks of each text, from one index over all ``items``."""
     rows = [tuple(r) for r in items.collect()]
-    return _searcher(rows)(F.coalesce(text_col, F.lit(""))) if rows else F.array().cast(_LEAKS)
+    return _searcher(rows, spread)(F.coalesce(text_col, F.lit(""))) if rows else F.array().cast(_LEAKS)
+
+
+def _entry_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """In how many entries of an index each word of an item stands; the row without a word has all entries and their words."""
+    bare = BareWords()
+    for batch in batches:
+        out = []
+        for part, question, answer in zip(batch["part"], batch["q"], batch["a"], strict=True):
+            entries = index_entries(bare.of(question) + bare.of(answer))
+            out += [(part, word, n, 0) for word, n in Counter(w for e in entries for w in e).items()]
+            out.append((part, None, len(entries), sum(e.total() for e in entries)))
+        yield pd.DataFrame(out, columns=["part", "word", "entries", "length"])
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item."""
-    return find_leaks(docs, items, text_col, "_leaks").where(F.size("_leaks") == 0).drop("_leaks")
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    return find_leaks(rows, items).where(F.size("leaks") == 0).select("row.*")
 
 
 def split_items(items: DataFrame, text_col: str = "text") -> DataFrame:
@@ -103,27 +127,50 @@ def split_items(items: DataFrame, text_col: str = "text") -> DataFrame:
     return items.select("item_id", F.when(question == "", text).otherwise(question).alias("question"), F.regexp_extract(text, pattern, 2).alias("answer"))
 
 
-def _searcher(items: list[tuple[str, str, str]]):
+def _searcher(items: list[tuple[str, str, str]], spread: dict | None):
     """A column function; each task builds the index from the bounded list of items."""
 
     @F.pandas_udf(_LEAKS)
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        index = ItemIndex(items)
+        index = ItemIndex(items, spread)
         for batch in batches:
             yield batch.map(index.leaks)
 
     return search
 
 
+def in_small_letters(text: str) -> str:
+    """A text in small letters of any script, with accents in one encoding."""
+    return text.lower() if text.isascii() else unicodedata.normalize("NFC", unicodedata.normalize("NFC", text).casefold())
+
+
+def bare_word(word: str) -> bytes:
+    """A word in small letters, without the marks around it; empty if it has nothing but marks."""
+    if word.isascii():
+        return word.lower().strip(_ASCII_MARKS).encode()
+    text = in_small_letters(word)
+    first, last = 0, len(text)
+    while first < last and unicodedata.category(text[first])[0] not in "LMN":
+        first += 1
+    while last > first and unicodedata.category(text[last - 1])[0] not in "LMN":
+        last -= 1
+    return text[first:last].encode("utf-8", "replace")
+
+
+def index_entries(words: list[bytes]) -> list[Counter]:
+    """An item's words as entries of the index: one, or for long items several of equal length."""
+    count = math.ceil(len(words) / PART_WORDS)
+    size = math.ceil(len(words) / count) if count else 1
+    return [Counter(words[i : i + size]) for i in range(0, len(words), size)]
+
+
 class BareWords(dict):
     """Each word in small letters and without the marks around it, worked out when first asked for."""
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _MAX_WORDS:
             self.clear()
-        text = unicodedata.normalize("NFC", unicodedata.normalize("NFC", word).casefold())
-        own = [i for i, c in enumerate(text) if unicodedata.category(c)[0] in "LMN"]
-        value = self[word] = text[own[0] : own[-1] + 1].encode("utf-8", "replace") if own else b""
+        self[word] = value = bare_word(word)
         return value
 
     def of(self, text: str) -> list[bytes]:
@@ -132,9 +179,13 @@ class BareWords(dict):
 
 
 class ItemIndex:
-    """An inverted index over benchmark items, in blocks."""
+    """An inverted index over benchmark items, in blocks.
+
+    ``spread`` tells in how many entries each word stands, and without a word how many entries
+    there are and how many words they have, if the benchmark has more than these ``items``.
+    """
 
-    def __init__(self, items: Iterable[tuple[str, str, str]]):
+    def __init__(self, items: Iterable[tuple[str, str, str]], spread: dict[bytes | None, tuple[int, int]] | None = None):
         self.hashes, self.bare = WordHashes(), BareWords()
         self.items = []
         entries: list[tuple[int, Counter]] = []
@@ -143,16 +194,19 @@ class ItemIndex:
             words = texts[0] + texts[1]
             at = len(self.items)
             self.items.append((item_id, [(x, run_hashes(x, OVERLAP_WORDS, self.hashes)) for x in texts]))
-            count = math.ceil(len(words) / PART_WORDS)
-            size = math.ceil(len(words) / count) if count else 1
-            entries += [(at, Counter(words[i : i + size])) for i in range(0, len(words), size)]
+            entries += [(at, entry) for entry in index_entries(words)]
         self.entry_item = [at for at, _ in entries]
-        self._weigh([c for _, c in entries])
+        self._weigh([c for _, c in entries], spread)
+        self.ids = {word.decode(): i for word, i in self.words.items()} | {"": _NO_WORD}
 
-    def _weigh(self, entries: list[Counter]) -> None:
+    def _weigh(self, entries: list[Counter], every: dict[bytes | None, tuple[int, int]] | None) -> None:
         spread = Counter(word for entry in entries for word in entry)
-        mean = sum(sum(e.values()) for e in entries) / max(len(entries), 1)
         self.words = {word: i for i, word in enumerate(spread)}
+        count, length = len(entries), sum(e.total() for e in entries)
+        if every:
+            count, length = every[None]
+            spread = {word: every[word][0] for word in spread}
+        mean = length / max(count, 1)
         # Each entry's words and their parts of its score; unused places have part 0.
         padded = -(-len(entries) // _BLOCK) * _BLOCK
         self.entry_words = np.zeros((padded, PART_WORDS), np.int32)
@@ -161,7 +215,7 @@ class ItemIndex:
         for at, entry in enumerate(entries):
             norm = _K1 * (1 - _B + _B * sum(entry.values()) / mean)
             ids = np.array([self.words[w] for w in entry], np.int64)
-            idf = np.log1p([(len(entries) - spread[w] + 0.5) / (spread[w] + 0.5) for w in entry])
+            idf = np.log1p([(count - spread[w] + 0.5) / (spread[w] + 0.5) for w in entry])
             tf = np.array(list(entry.values()), np.float64)
             score = idf * tf * (_K1 + 1) / (tf + norm)
             score /= score.sum()
@@ -181,15 +235,29 @@ class ItemIndex:
 
     def leaks(self, text: str) -> list[dict]:
         """The items that a whole text contains."""
-        words = self.bare.of(text)
-        ids = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
+        ids = self._word_ids(text)
         best: dict[int, float] = {}
         for start in range(0, max(len(ids) - PART_WORDS, 1), PASSAGE_WORDS - PART_WORDS):
-            passage = np.unique(ids[start : start + PASSAGE_WORDS])
-            for entry, score in self.search(passage[passage >= 0]):
+            passage = np.sort(ids[start : start + PASSAGE_WORDS])
+            passage = passage[np.searchsorted(passage, 0) :]
+            passage = passage[np.concatenate([[True], passage[1:] != passage[:-1]])] if len(passage) else passage
+            for entry, score in self.search(passage):
                 item = self.entry_item[entry]
                 best[item] = max(score, best.get(item, 0.0))
-        return self._confirmed(words, ids, best) if best else []
+        # Only a text with a candidate has its words looked at themselves.
+        return self._confirmed(self.bare.of(text), ids, best) if best else []
+
+    def _word_ids(self, text: str) -> np.ndarray:
+        """The index's number for each word of a text, -1 for words that it lacks."""
+        words = list(map(str.strip, in_small_letters(text).split(), repeat(_ASCII_MARKS)))
+        ids = np.fromiter(map(self.ids.get, words, repeat(-1)), np.int64, len(words))
+        if not text.isascii():
+            for i in np.flatnonzero(ids == -1).tolist():
+                word = words[i]
+                if not (word[0].isalnum() and word[-1].isalnum()):
+                    bare = bare_word(word)
+                    ids[i] = self.words.get(bare, -1) if bare else _NO_WORD
+        return ids[ids != _NO_WORD]
 
     def search(self, words: np.ndarray) -> list[tuple[int, float]]:
         """All entries that reach MIN_SCORE against a passage's distinct words, with their scores."""

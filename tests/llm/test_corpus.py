@@ -193,8 +193,11 @@ def test_large_benchmarks_are_searched_in_parts(spark, monkeypatch):
     items = [(i % 12, " ".join(words(rng, 30, 5_000)), " ".join(words(rng, 6, 5_000))) for i in range(24)]
     rows = [(i, f"{items[i][1]} {items[i][2]} {items[i + 12][1]} {items[i + 12][2]}") for i in range(12)] + [(50, None), (51, ""), (0, "other")]
     asked, docs = spark.createDataFrame(items, "item_id long, question string, answer string"), spark.createDataFrame(rows, "doc_id long, text string")
+    whole = decontamination.find_leaks(docs, asked).collect()
     monkeypatch.setattr(decontamination, "ITEMS_PER_INDEX", 8)
     found = decontamination.find_leaks(docs, asked)
+    # Scores and overlaps are those of a single index.
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, whole))
     assert "ArrowEvalPython" not in found._jdf.queryExecution().toString()
     got = sorted((r.doc_id, [x.item_id for x in r.leaks]) for r in found.collect())
     assert got == sorted([(i, [str(i)]) for i in range(12)] + [(50, []), (51, []), (0, [])])
