@@ -252,9 +252,10 @@ class ItemIndex:
         words = list(map(str.strip, in_small_letters(text).split(), repeat(_ASCII_MARKS)))
         ids = np.fromiter(map(self.ids.get, words, repeat(-1)), np.int64, len(words))
         if not text.isascii():
+            # Marks of other scripts may be left around words that were not found.
             for i in np.flatnonzero(ids == -1).tolist():
                 word = words[i]
-                if not (word[0].isalnum() and word[-1].isalnum()):
+                if (word[-1] > "\x7f" or word[0] > "\x7f") and not (word[0].isalnum() and word[-1].isalnum()):
                     bare = bare_word(word)
                     ids[i] = self.words.get(bare, -1) if bare else _NO_WORD
         return ids[ids != _NO_WORD]
