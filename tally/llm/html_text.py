@@ -43,20 +43,28 @@ MARKS = (
 ).split()
 # Those of readers' words, which can be longer than the article.
 REPLIES = "comment comments disqus replies reply".split()
-# In a name such as has-sidebar, what follows one of these is not the element itself.
-ABOUT = "has have with without no not non hide".split()
+# Words that go with them in names such as left-sidebar or related-posts. Other names, such as
+# has-sidebar or share-price, say something else.
+PLACES = (
+    "area bar block bottom box button buttons center column container content group inner item items left link links list main "
+    "module outer page panel post posts right section site sticky text top wrap wrapper"
+).split()
 INLINE = "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 VOID = "area base br col embed hr img input link meta param source track wbr".split()
 # An open element of the first kind ends where one of the second kind begins.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
+# Quotes count only where they begin an attribute's value. No part gives back what it has read, and
+# what the page leaves open ends with the page, so that the time grows with the page's length.
+_REST = r"""(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<hidden>" + "|".join(HIDDEN) + r")\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>|(?P<text>[^<]+|<)",
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+(?:>|\Z)|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)" + _REST + r"|</[^>]*+(?:>|\Z)|(?P<text>[^<]++|<)",
     re.IGNORECASE | re.DOTALL,
 )
+_HIDDEN_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+(?:>|\Z)|\Z", re.IGNORECASE) for name in HIDDEN}
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN, _INLINE, _VOID, _ASIDES, _MARKS, _REPLIES, _ABOUT = map(frozenset, (HIDDEN, INLINE, VOID, ASIDES, MARKS, REPLIES, ABOUT))
+_INLINE, _VOID, _ASIDES, _MARKS, _REPLIES, _PLACES = map(frozenset, (INLINE, VOID, ASIDES, MARKS, REPLIES, PLACES))
+_NAME_PARTS = re.compile(r"[-_]+|(?<=[a-z])(?=[A-Z])")
 _OUTSIDE = ("", False, 0, 0, 0)
 
 
@@ -151,6 +159,14 @@ def page_lines(page: str) -> list[Line]:
     around, replies, headed = [0], [False], [False]
     pieces: list[str] = []
     articles = 0
+    has_article = "<article" in page.lower()
+    # Where the open elements of each name stand.
+    places: dict[str, list[int]] = {}
+
+    def close() -> str:
+        name = open_elements.pop()[0]
+        places[name].pop()
+        return name
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
@@ -158,7 +174,9 @@ def page_lines(page: str) -> list[Line]:
         if text:
             lines.append((text, *open_elements[-1][1:]))
 
-    for token in _TOKEN.finditer(page):
+    at = 0
+    while token := _TOKEN.match(page, at):
+        at = token.end()
         if token["text"]:
             pieces.append(token["text"])
             continue
@@ -169,25 +187,29 @@ def page_lines(page: str) -> list[Line]:
             pieces.append(" ")
         block = name not in _INLINE and name != "br"
         if token["end"]:
-            if any(name == x[0] for x in open_elements):
-                if block or _begins_aside(open_elements, name):
+            if places.get(name):
+                last = places[name][-1]
+                if block or open_elements[last][1:4] != open_elements[last - 1][1:4]:
                     end_line()
-                while open_elements.pop()[0] != name:
+                while close() != name:
                     pass
             elif block:
                 end_line()
             continue
+        if name in _HIDDEN_END:
+            at = _HIDDEN_END[name].search(page, at).end()
+            continue
         own_aside, marks = _is_aside(name, token["rest"]), _marks(name, token["rest"])
         if block or own_aside or marks:
             end_line()
         if name in _VOID:
             continue
         if block and (open_elements[-1][0] == "p" or name in _ENDS.get(open_elements[-1][0], ())):
-            open_elements.pop()
+            close()
         _, aside, article, named, number = open_elements[-1]
         aside = aside or own_aside
         if name in ("article", "main") and not aside and not article:
-            if name == "article" or "<article" not in page.lower():
+            if name == "article" or not has_article:
                 articles += 1
                 article = -articles if replies[named] else articles
             named = 0
@@ -200,6 +222,7 @@ def page_lines(page: str) -> list[Line]:
         if block and name not in ("html", "body"):
             parents.append(number)
             number = len(parents) - 1
+        places.setdefault(name, []).append(len(open_elements))
         open_elements.append((name, aside, article, named, number))
     end_line()
     left_out = _left_out(lines, around, replies, headed)
@@ -233,17 +256,12 @@ def _is_aside(name: str, attributes: str) -> bool:
 
 
 def _marks(name: str, attributes: str) -> set[str]:
-    """The parts of an element's names that mark an aside."""
+    """What marks an element as an aside: its names that consist of MARKS and PLACES, with one of MARKS at least."""
     if name in ("html", "body", "article", "main") or "=" not in attributes:
         return set()
-    values = " ".join(x for found in _NAMED.findall(attributes) for x in found).lower()
     found = set()
-    for value in values.split():
-        found.update(_MARKS.intersection(takewhile(lambda x: x not in _ABOUT, re.split(r"[-_]+", value))))
+    for value in " ".join(x for named in _NAMED.findall(attributes) for x in named).split():
+        parts = {x.lower() for x in _NAME_PARTS.split(value) if not x.isdigit()}
+        if parts <= _MARKS | _PLACES:
+            found |= parts & _MARKS
     return found
-
-
-def _begins_aside(open_elements: list[tuple[str, bool, int, int, int]], name: str) -> bool:
-    """Whether the innermost open element of this name began an aside."""
-    at = max(i for i, x in enumerate(open_elements) if x[0] == name)
-    return open_elements[at][1:4] != open_elements[at - 1][1:4]

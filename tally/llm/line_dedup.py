@@ -43,16 +43,16 @@ def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     and are treated alike; a null id comes before all others. An empty table stays empty,
     and columns of ``docs`` named like a new one are replaced.
     """
-    own = [c for c in docs.columns if c not in ("removed_runs", "removed_lines")]
-    runs = repeated_runs(docs, id_col, text_col, min_words)
-    same = F.col("_id").eqNullSafe(F.col(id_col)) & (F.col("_digest") == F.xxhash64(text_col))
-    joined = docs.select(*own).join(runs.withColumnsRenamed({"id": "_id", "digest": "_digest", "runs": "_runs"}), same, "left")
-    held = F.filter(F.split(text_col, "\n"), lambda _, i: ~F.exists("_runs", lambda r: (r["first"] <= i) & (i <= r["last"])))
-    lines = F.aggregate("_runs", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
-    text = F.when(F.col("_runs").isNull(), F.col(text_col)).otherwise(F.array_join(held, "\n"))
+    own = [c for c in docs.columns if c.lower() not in ("removed_runs", "removed_lines")]
+    found = repeated_runs(docs, id_col, text_col, min_words).withColumnsRenamed({"id": "run_id", "digest": "run_digest"})
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("digest"))
+    joined = rows.join(found, F.col("run_id").eqNullSafe(F.col("id")) & (F.col("run_digest") == F.col("digest")), "left")
+    held = F.filter(F.split("text", "\n"), lambda _, i: ~F.exists("runs", lambda r: (r["first"] <= i) & (i <= r["last"])))
+    lines = F.aggregate("runs", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
+    text = F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(held, "\n"))
     return joined.select(
-        *[text.alias(c) if c == text_col else F.col(c) for c in own],
-        F.coalesce("_runs", F.array().cast("array<struct<first:int,last:int>>")).alias("removed_runs"),
+        *[(text if c == text_col else F.col("row")[c]).alias(c) for c in own],
+        F.coalesce("runs", F.array().cast("array<struct<first:int,last:int>>")).alias("removed_runs"),
         F.coalesce(lines, F.lit(0)).alias("removed_lines"),
     )
 

@@ -48,7 +48,7 @@ CELL = 1_024
 _DEVIATIONS = 5.0
 _SEED = 20_240_229
 
-_SKETCH_ROW = "uid long, n_shingles long, set_key binary, samples int, sketch binary, bands array<long>"
+_SKETCH_ROW = "uid long, digest long, n_shingles long, set_key binary, samples int, sketch binary, bands array<long>"
 
 
 def near_duplicates(
@@ -70,7 +70,11 @@ def near_duplicates(
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     sketched = save_and_reread(_sketches(rows, shingle_words), "sketches")
     classes = save_and_reread(
-        sketched.where("set_key is not null").groupBy("set_key").agg(F.min("uid").alias("node"), F.min("id").alias("id")),
+        sketched.where("set_key is not null")
+        .groupBy("set_key")
+        # The text of one member stands for its class: that with the smallest id, missing ones last.
+        .agg(F.min("uid").alias("node"), F.min(F.struct(F.col("id").isNull().alias("none"), "id", "digest")).alias("member"))
+        .select("set_key", "node", "member.id", "member.digest"),
         "text-classes",
     )
     links = _links(rows, sketched, classes, shingle_words, threshold)
@@ -97,21 +101,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs`` without those whose group keeps another row.
 
-    All columns stay. Each group keeps one row: one with its smallest id, or if no member has
+    All columns stay, whatever their names. Each group keeps one row: one with its smallest id, or if no member has
     an id, any one. Texts without words are never duplicates and all stay. Rows that repeat an
     id are told apart by their texts.
     """
-    digest = F.xxhash64(text_col)
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("digest"))
     # Ordered by id, with missing ids last.
-    row = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), digest.alias("digest"))
-    found = near_duplicates(docs.select(row.alias("_row"), F.col(text_col).alias("_text")), "_row", "_text", shingle_words, threshold)
-    judged = found.where("n_shingles > 0").groupBy("_row").agg(F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
+    key = F.struct(F.col("id").isNull().alias("none"), "id", "digest")
+    found = near_duplicates(rows.select(key.alias("key"), "text"), "key", "text", shingle_words, threshold)
+    judged = found.where("n_shingles > 0").groupBy("key").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("copies"))
     # Only the few rows to drop or to reduce travel to the documents.
-    marked = judged.where(~F.col("_kept") | (F.col("_rows") > 1)).select(F.col("_row.id").alias("_id"), F.col("_row.digest").alias("_digest"), "_kept", "_rows")
-    joined = docs.join(marked, F.col(id_col).eqNullSafe(F.col("_id")) & (digest == F.col("_digest")), "left")
-    stays = joined.where(F.coalesce("_kept", F.lit(True)))
-    once = stays.where(F.col("_rows").isNull()).select(docs.columns)
-    repeated = stays.where(F.col("_rows").isNotNull()).select(docs.columns).dropDuplicates([id_col, text_col])
+    marked = judged.where(~F.col("kept") | (F.col("copies") > 1)).select(F.col("key.id").alias("marked_id"), F.col("key.digest").alias("marked_digest"), "kept", "copies")
+    joined = rows.join(marked, F.col("id").eqNullSafe(F.col("marked_id")) & (F.col("digest") == F.col("marked_digest")), "left")
+    stays = joined.where(F.coalesce("kept", F.lit(True)))
+    once = stays.where("copies is null").select("row.*")
+    repeated = stays.where("copies is not null").dropDuplicates(["id", "text"]).select("row.*")
     return once.unionByName(repeated)
 
 
@@ -122,19 +126,19 @@ def _sketches(rows: DataFrame, shingle_words: int) -> DataFrame:
         hashes, minhash = WordHashes(), MinHasher()
         for batch in batches:
             out = []
-            for uid, text in zip(batch["uid"], batch["text"], strict=True):
+            for uid, digest, text in zip(batch["uid"], batch["digest"], batch["text"], strict=True):
                 found = shingle_set(text, shingle_words, hashes)
                 if len(found):
                     key = xxhash.xxh3_128_digest(found.tobytes())
                     samples, sketch = odd_sketch(found)
-                    out.append((uid, len(found), key, samples, sketch, minhash.bands(found)))
+                    out.append((uid, digest, len(found), key, samples, sketch, minhash.bands(found)))
                 else:
-                    out.append((uid, 0, None, 0, None, None))
-            made = pd.DataFrame(out, columns=["uid", "n_shingles", "set_key", "samples", "sketch", "bands"])
+                    out.append((uid, digest, 0, None, 0, None, None))
+            made = pd.DataFrame(out, columns=["uid", "digest", "n_shingles", "set_key", "samples", "sketch", "bands"])
             made["id"] = batch["id"].array
             yield made
 
-    numbered = rows.select("id", "text", F.monotonically_increasing_id().alias("uid"))
+    numbered = rows.select("id", "text", F.monotonically_increasing_id().alias("uid"), F.xxhash64("text").alias("digest"))
     return numbered.mapInPandas(run, f"id {kind}, {_SKETCH_ROW}")
 
 
@@ -197,9 +201,10 @@ def _links(rows: DataFrame, sketched: DataFrame, classes: DataFrame, shingle_wor
     members = save_and_reread(placed.join(shared, "bucket"), "bucket-members")
     involved = members.select("node").distinct()
     sketch = save_and_reread(sketch.join(involved, "node", "left_semi"), "bucket-sketches")
-    # A class is read back from a document with its smallest id; the digest tells texts apart.
-    ids = classes.join(involved, "node", "left_semi").select("node", F.col("id").alias("class_id"), "set_key")
-    texts = save_and_reread(_class_texts(rows, ids, shingle_words), "class-texts")
+    # Where several documents share the id, the digest tells their texts apart.
+    chosen = save_and_reread(classes.join(involved, "node", "left_semi").select("node", F.col("id").alias("class_id"), F.col("digest").alias("class_digest")), "class-members")
+    of_class = F.col("id").eqNullSafe(F.col("class_id")) & (F.xxhash64("text") == F.col("class_digest"))
+    texts = save_and_reread(rows.join(chosen, of_class).groupBy("node").agg(F.first("text").alias("text")), "class-texts")
 
     to_first = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     near = _confirmed(_allowed(to_first, sketch, threshold), texts, shingle_words, threshold).checkpoint()
@@ -208,18 +213,6 @@ def _links(rows: DataFrame, sketched: DataFrame, classes: DataFrame, shingle_wor
     return near.unionByName(_confirmed(rest, texts, shingle_words, threshold))
 
 
-def _class_texts(rows: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
-    """One text for each class: node, text."""
-
-    @F.pandas_udf("binary")
-    def digest(texts: pd.Series) -> pd.Series:
-        hashes = WordHashes()
-        return texts.map(lambda t: xxhash.xxh3_128_digest(shingle_set(t, shingle_words, hashes).tobytes()))
-
-    found = rows.join(ids, F.col("id").eqNullSafe(F.col("class_id"))).where(digest("text") == F.col("set_key"))
-    return found.groupBy("node").agg(F.first("text").alias("text"))
-
-
 def _allowed(pairs: DataFrame, sketch: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose sizes and sketches allow the threshold."""
 

@@ -168,7 +168,9 @@ def _bind(value: Column, body) -> Column:
 
 
 def keep_good_text(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose text :func:`judge_quality` keeps, with all their columns."""
-    texts = docs.select(F.xxhash64(text_col, lang_col).alias("_text"), text_col, lang_col)
-    kept = judge_quality(texts, "_text", text_col, lang_col).where("kept").select("_text").distinct()
-    return docs.withColumn("_text", F.xxhash64(text_col, lang_col)).join(kept, "_text", "left_semi").select(docs.columns)
+    """The rows of ``docs`` whose text :func:`judge_quality` keeps, with all their columns, whatever their names.
+
+    They are carried through the saved counts, so that no join has to find them again.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    return judge_quality(rows, "row").where("kept").select("row.*")

@@ -1,6 +1,7 @@
 """The corpus operators on small rows made up for these tests, against plain Python versions."""
 
 import re
+import time
 import unicodedata
 import zlib
 from collections import Counter
@@ -261,6 +262,23 @@ def test_names_of_wrappers_do_not_hide_the_text():
     assert main_text(replies) == main_text(f"{text}<div id='comments'><p>{'I think so too. ' * 20}</p></div>") == want
 
 
+def test_quotes_and_names_in_an_article():
+    assert main_text("<p title=it's>Hello you.</p><p>Second, don't stop.</p><p>Third.</p>") == "Hello you.\nSecond, don't stop.\nThird."
+    assert main_text("<p data-a='>' b=\">'\" c = 'x>y'>Text</p><p a=\"b>open</p>") == "Text\nopen"
+    names = "share-price search-results no-comments adSpace"
+    article = "".join(f"<div class='{name}'>The {name} stays here.</div>" for name in names.split())
+    asides = "".join(f"<div class='{name}'>The {name} goes.</div>" for name in ("left-sidebar", "relatedPosts", "ad-3", "wide cookie_notice"))
+    assert main_text(f"<article><p>First.</p>{article}{asides}</article>") == "First.\n" + "\n".join(f"The {n} stays here." for n in names.split())
+
+
+@pytest.mark.parametrize("part", ["<p ", "<b></i>", "<main>x</main>", "<p a=\"x' ", "<! ", "</", "<script", "<div class=ad>x", "<b>x<div>", "<!--"])
+def test_time_grows_with_the_length_of_broken_pages(part):
+    """Made-up pages of half a megabyte."""
+    start = time.process_time()
+    main_text("<p>Text</p>" + part * (500_000 // len(part)))
+    assert time.process_time() - start < 10
+
+
 def test_text_goes_on_behind_asides():
     links = "<div class='related'><ul>" + "<li>Read this too</li>" * 5 + "</ul></div>"
     menu = "<div class='menu'>" + "<div>Entry</div>" * 4 + "</div>"
@@ -339,3 +357,23 @@ def test_odd_rows_and_empty_tables(spark, name):
     else:
         got.count()
     assert OPERATORS[name](docs.where("false")).count() == 0
+
+
+def test_every_stage_keeps_columns_with_any_name(spark, tmp_path):
+    """Names that the operators might use themselves, and odd rows."""
+    import corpus_pipeline
+
+    names = "_id _text _kept _runs _leaks copy size row id text_ digest kept runs leaks found key copies part lang_ n_words _digest _found DIGEST2".split()
+    docs = odd_docs(spark).select("doc_id", "text", "lang", "source", *[F.concat(F.lit(n), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).alias(n) for n in names])
+    spark.createDataFrame([(1, "What is it? A thing."), (None, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for table in (docs, docs.where("false")):
+        for name, stage in corpus_pipeline.STAGES:
+            got = stage(spark, table, str(tmp_path))
+            last = name == corpus_pipeline.STAGES[-1][0]
+            assert got.columns == docs.columns if not last else set(docs.columns) <= set(got.columns), name
+            for r in got.collect():
+                assert all(r[n] == n + str("" if r.doc_id is None else r.doc_id) for n in names if not (last and n == "size")), name
+    assert corpus_pipeline.run(spark, str(tmp_path)).columns[:4] == docs.columns[:4]
+    lines = drop_repeated_runs(docs)
+    assert lines.columns[: len(docs.columns)] == docs.columns and lines.count() == docs.count()
