@@ -3,11 +3,16 @@
 Poor text goes first, then near duplicates and documents that contain benchmark items. What
 is left is mixed to target weights and put into shards. Each stage reads what the one before
 it wrote, so a run that is stopped loses one stage at most.
+
+All stages take rows as they come: nulls in any column, empty and very long texts, repeated rows
+and an empty table. Further columns stay as they are, whatever their names, but for the three
+that the last stage adds.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tally.llm.decontamination import drop_contaminated, split_items
 from tally.llm.mixing import mix_sources, tempered_weights
@@ -20,27 +25,31 @@ SHARDS = 8
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the quality rules keep."""
+    """The documents that the quality rules keep. Null and empty texts go."""
     return keep_good_text(docs)
 
 
 def dedup_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates. Texts without words are in no group and stay."""
     return drop_near_duplicates(docs)
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without any benchmark item."""
+    """The documents without any benchmark item. Null and empty texts have none and stay."""
     return drop_contaminated(docs, split_items(spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")))
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents repeated or left out to balance their sources, in random order."""
-    return mix_sources(docs, tempered_weights(docs)).select(docs.columns)
+    """The documents repeated or left out to balance their sources, in random order.
+
+    Documents without a source are one source together.
+    """
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")
+    return mix_sources(rows, tempered_weights(docs)).select("row.*")
 
 
 def sharding_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with their size, shard and slot."""
+    """The documents with their size, shard and slot. Columns with these names are replaced."""
     return shard(docs, SHARDS)
 
 
