@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from tally.llm.samples import bounded_sample
 
-# Labelled texts of each kind that a dictionary is built from, and the characters of each.
+# Labelled texts of each kind that a dictionary is built from.
 SAMPLE = 2_500
-SAMPLE_CHARS = 4_000
 # Labelled texts that the curve is fitted to.
 CALIBRATION = 6_000
 DICTIONARY_BYTES = 112_640
@@ -55,10 +54,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     own = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     # Both samples have a fixed largest size, whatever the number of labels.
     taught = own.join(F.broadcast(bounded_sample(known.where(half), "label", F.col("draw"), SAMPLE)), "id")
-    spare = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
-    start = (F.pmod(F.col("draw"), spare) + 1).cast("int")
-    passages = taught.select("label", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text")).distinct().orderBy("text").collect()
-    bad, good = (_dictionary([r["text"].encode() for r in passages if r["label"] == k]) for k in (0, 1))
+    texts = taught.select("label", "text").distinct().orderBy("text").collect()
+    bad, good = (_dictionary([r["text"].encode() for r in texts if r["label"] == k]) for k in (0, 1))
 
     raw = CompressionModel(good, bad, 0.0, 0.0)
     held = own.join(F.broadcast(every.select("id", "label")), "id").select("label", _difference(raw)("text").alias("x"))

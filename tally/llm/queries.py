@@ -22,12 +22,10 @@ from tally.llm.near_dedup import near_duplicates
 from tally.llm.quality_rules import judge_quality
 from tally.llm.sharding import shard
 from tally.llm.token_alignment import align_tokens, score_links
-from tally.llm.url_reputation import SUFFIXES, judge_urls, url_host
+from tally.llm.url_reputation import judge_urls, url_host
 
 BLOCKED_URLS = ["net/", "example.com/de/"]
 ALLOWED_URLS = ["example.net/en/", "org/fr/"]
-# Names under which the sites of the pages table are registered.
-SITE_SUFFIXES = [*SUFFIXES, "example.com", "example.net", "example.org"]
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,7 +80,7 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url is allowed: by rule, else by the reputation of its host."""
     pages, documents, labels = (_read(spark, folder, name) for name in ("pages", "documents", "labels"))
     outcomes = page_outcomes(pages, documents, labels)
-    judged = judge_urls(pages.select("page_id", "url"), outcomes, BLOCKED_URLS, ALLOWED_URLS, suffixes=SITE_SUFFIXES)
+    judged = judge_urls(pages.select("page_id", "url"), outcomes, BLOCKED_URLS, ALLOWED_URLS)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_share", "lower_bound")
 
 

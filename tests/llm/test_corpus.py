@@ -112,15 +112,42 @@ def test_quality_counts_equal_plain_python(spark):
         assert r.base_failed == (want[0] < 50 or 100 * want[4] > 50 * want[0])
 
 
-def test_quality_rules_drop_lists_and_keep_prose(spark):
+def jensen_shannon(p, q):
+    """By its definition, from dictionaries of shares."""
+    total = 0.0
+    for k in set(p) | set(q):
+        a, b = p.get(k, 0), q.get(k, 0)
+        total += sum(x * np.log2(2 * x / (a + b)) for x in (a, b) if x)
+    return np.sqrt(max(total / 2, 0))
+
+
+def test_quality_rules_learn_from_the_documents(spark):
+    """Two made-up languages with common words of their own, and texts that stray from them."""
     rng = np.random.default_rng(4)
-    common = quality_rules.COMMON_WORDS["en"]
-    prose = lambda: " ".join(rng.choice(common) if rng.random() < 0.4 else rng.choice(["stone", "river", "window", "letter"]) + str(chr(97 + rng.integers(26))) for _ in range(400))
-    listed = " | ".join(f"Item{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(400))
-    docs = spark.createDataFrame([(i, prose(), "en") for i in range(30)] + [(99, listed, "en")], "doc_id long, text string, lang string")
-    got = {r.doc_id: r.kept for r in quality_rules.judge_quality(docs).collect()}
-    assert all(got[i] for i in range(30)) and not got[99]
-    assert quality_rules.keep_good_text(docs).count() == 30
+    common = {"xa": "ka lo mi su".split(), "xb": "bor den tis".split()}
+    prose = lambda lang, n: " ".join(rng.choice(common[lang]) if rng.random() < 0.5 else f"long{chr(97 + rng.integers(26))}{chr(97 + rng.integers(26))}word" for _ in range(n)) + "."
+    rows = [(i, prose(lang, int(rng.integers(300, 500))), lang) for i, lang in enumerate(["xa", "xb"] * 80)]
+    rows += [(900, " | ".join(f"Item{i}" for i in range(400)), "xa"), (901, prose("xb", 400), "xa"), (902, prose("xb", 400), None), (903, prose("xa", 400).upper(), "xa"), (904, prose("xa", 400), "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    learned = quality_rules.common_words(docs)
+    assert {k: set(v[: len(common[k])]) for k, v in learned.items()} == {k: set(v) for k, v in common.items()}
+    got = {r.doc_id: r for r in quality_rules.judge_quality(docs).collect()}
+    assert sum(got[i].kept for i in range(160)) >= 158
+    assert {i: got[i].kept for i in range(900, 905)} == {900: False, 901: False, 902: True, 903: False, 904: True}
+    assert quality_rules.keep_good_text(docs).count() == sum(r.kept for r in got.values())
+
+    # Distances to the mean shares of each language, worked out again.
+    shares = {}
+    for i, text, lang in rows:
+        found = text.split()
+        lang = "xb" if i == 902 else lang
+        held = Counter(w.lower() for w in found if w.lower() in learned.get(lang, ()) and w in (w.lower(), w.capitalize()))
+        shares[i] = lang, {None: 1 - held.total() / len(found)} | {w: n / len(found) for w, n in held.items()}
+    for i in (0, 1, 900, 901, 902):
+        lang = shares[i][0]
+        others = [s for x, s in shares.values() if x == lang]
+        usual = {w: np.mean([s.get(w, 0) for s in others]) for w in [None, *learned[lang]]}
+        assert got[i].word_distance == pytest.approx(jensen_shannon(shares[i][1], usual), abs=1e-6)
 
 
 def test_shards_are_even_and_gapless(spark):
