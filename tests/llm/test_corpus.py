@@ -1,10 +1,12 @@
 """The corpus operators on small rows made up for these tests, against plain Python versions."""
 
+import os
 import re
 import time
 import unicodedata
 import zlib
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -18,6 +20,7 @@ from tally.llm.line_dedup import drop_repeated_runs
 from tally.llm.mixing import mix_sources, repetition_rates
 from tally.llm.sharding import shard
 from tally.llm.url_reputation import host_reputation, judge_urls
+from tally.session import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, copy string, runs string, score string"
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -401,6 +404,11 @@ def test_every_stage_keeps_columns_with_any_name(spark, tmp_path):
             assert got.columns == docs.columns if not last else set(docs.columns) <= set(got.columns), name
             for r in got.collect():
                 assert all(r[n] == n + str("" if r.doc_id is None else r.doc_id) for n in names if not (last and n == "size")), name
-    assert corpus_pipeline.run(spark, str(tmp_path)).columns[:4] == docs.columns[:4]
+    before = set(os.listdir(urlparse(shared_dir(spark)).path))
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert result.columns[:4] == docs.columns[:4] and result.count() > 0
+    # Of the tables made on the way, only the last stage's input is left.
+    left = {x for x in set(os.listdir(urlparse(shared_dir(spark)).path)) - before if not x.startswith("rdd-")}
+    assert len(left) == 1 and left.pop().startswith("source-mixing")
     lines = drop_repeated_runs(docs)
     assert lines.columns[: len(docs.columns)] == docs.columns and lines.count() == docs.count()
