@@ -19,7 +19,7 @@ from tally.llm.mixing import mix_sources, tempered_weights
 from tally.llm.near_dedup import drop_near_duplicates
 from tally.llm.quality_rules import keep_good_text
 from tally.llm.sharding import shard
-from tally.session import save_and_reread
+from tally.session import fresh_path, remove_at_end, temporary_tables
 
 SHARDS = 8
 
@@ -63,8 +63,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder``."""
-    docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
+    """Apply all stages to the documents of ``folder``.
+
+    Once a stage's result is written, the result before it and all tables made on the way are
+    removed.
+    """
+    docs, last = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet"), None
     for name, stage in STAGES[:-1]:
-        docs = save_and_reread(stage(spark, docs, folder), name.replace(" ", "-"))
+        path = fresh_path(spark, name.replace(" ", "-"))
+        with temporary_tables(spark) as tables:
+            stage(spark, docs, folder).write.parquet(path)
+            if last:
+                tables.append(last)
+        remove_at_end(spark, path)
+        docs, last = spark.read.parquet(path), path
     return STAGES[-1][1](spark, docs, folder)

@@ -226,12 +226,15 @@ def recommendation_support(like_rows: DataFrame, users: DataFrame | None = None)
     return summed.join(own, ["user_id", "item_id"], "left").where(F.col("_own").isNull()).drop("_own")
 
 
+def repeated(support: DataFrame) -> DataFrame:
+    """Bag of (user_id, item_id) from support: one row per supporting neighbor like line."""
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("support").cast("int")))
+    return support.select("user_id", "item_id", copies.alias("_k")).drop("_k")
+
+
 def recommend(like_rows: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Bag of (user_id, item_id): one row per supporting neighbor like line."""
-    support = recommendation_support(like_rows, users)
-    return support.select(
-        "user_id", "item_id", F.explode(F.array_repeat(F.lit(0), F.col("support").cast("int"))).alias("_k")
-    ).drop("_k")
+    return repeated(recommendation_support(like_rows, users))
 
 
 def top_recommendations(like_rows: DataFrame, k: int = 10) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each job takes its input as a DataFrame of lines (or stored files) and output paths,
 writes its outputs through :mod:`tally.sources.sinks` (new folders only, published
-atomically), and returns the computed result as a DataFrame.
+atomically), and returns the computed result as a DataFrame. The result is computed once and
+saved as a table, from which both come.
 
 Text outputs hold 'key TAB value' lines; ordered outputs are range-partitioned and
 sorted so part files hold consecutive key ranges in name order.
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tally.operators import audience, phrases, ranking, readings, recommend, words
 from tally.operators.events import current_ratings, merge_current, usable_for_current, validation_problems
 from tally.operators.interactions import users_by_item
+from tally.session import save_and_reread
 from tally.sources import files, parse
 from tally.sources.buckets import read_buckets, update_buckets
 from tally.sources.sinks import (
@@ -44,14 +46,14 @@ def _set_aside(classified: DataFrame, out: str, quarantine: str) -> None:
 
 def word_frequency_job(lines: DataFrame, out: str) -> DataFrame:
     """Count whitespace tokens and write 'word TAB n' lines ordered by word."""
-    counts = words.word_count(lines)
+    counts = save_and_reread(words.word_count(lines), "word-counts")
     write_key_values(counts, out, "word", "n")
     return counts
 
 
 def max_reading_job(lines: DataFrame, out: str) -> DataFrame:
     """Highest carried-label reading per label, written as 'label TAB max' ordered by label."""
-    result = readings.max_by_label(readings.labeled_readings(lines))
+    result = save_and_reread(readings.max_by_label(readings.labeled_readings(lines)), "label-maxima")
     write_key_values(result, out, "label", "max_reading")
     return result
 
@@ -61,7 +63,7 @@ def best_item_per_user_job(lines: DataFrame, out: str, quarantine: str) -> DataF
     classified = parse.classify_rating_lines(lines)
     _set_aside(classified, out, quarantine)
     good = classified.where("valid").select("line_id", "user_id", "item_id", "rating")
-    best = ranking.best_item_per_user(good)
+    best = save_and_reread(ranking.best_item_per_user(good), "best-items")
     write_key_values(best, out, "user_id", "item_id")
     return best
 
@@ -70,7 +72,7 @@ def best_rating_job(lines: DataFrame, out: str, quarantine: str) -> DataFrame:
     """The single best rating with the user who gave it, written as 'user TAB item'."""
     classified = parse.classify_rating_lines(lines)
     _set_aside(classified, out, quarantine)
-    best = ranking.best_rating(classified.where("valid").select("user_id", "item_id", "rating"))
+    best = save_and_reread(ranking.best_rating(classified.where("valid").select("user_id", "item_id", "rating")), "best-rating")
     write_key_values(best, out, "user_id", "item_id")
     return best
 
@@ -80,7 +82,7 @@ def top_ten_per_user_job(lines: DataFrame, out: str, quarantine: str, k: int = 1
     classified = parse.classify_packed_lines(lines)
     _set_aside(classified, out, quarantine)
     triples = parse.explode_packed(classified)
-    best = ranking.top_items_per_user(triples, k)
+    best = save_and_reread(ranking.top_items_per_user(triples, k), "top-items")
     write_key_values(best, out, "user_id", "item_id", order=["user_id", "rank"])
     return best
 
@@ -88,7 +90,7 @@ def top_ten_per_user_job(lines: DataFrame, out: str, quarantine: str, k: int = 1
 def running_best_job(lines: DataFrame, out: str) -> DataFrame:
     """Running best rating across users in id order, written as 'user TAB item' (user alone while none)."""
     triples = parse.parse_packed_ratings(lines)
-    result = ranking.running_best_item(triples)
+    result = save_and_reread(ranking.running_best_item(triples), "running-best")
     write_key_values(result, out, "user_id", "item_id")
     return result
 
@@ -96,7 +98,7 @@ def running_best_job(lines: DataFrame, out: str) -> DataFrame:
 def top_ten_items_job(lines: DataFrame, out: str, k: int = 10) -> DataFrame:
     """The ``k`` items with the highest single rating, written as 'rank TAB item' in rank order."""
     triples = parse.parse_packed_ratings(lines)
-    best = ranking.top_items(triples, k)
+    best = save_and_reread(ranking.top_items(triples, k), "top-items")
     write_key_values(best, out, "rank", "item_id")
     return best
 
@@ -105,7 +107,7 @@ def users_of_item_job(lines: DataFrame, out: str, quarantine: str) -> DataFrame:
     """Each item's users, written as 'item TAB users joined by commas' ordered by item."""
     classified = parse.classify_interaction_lines(lines)
     _set_aside(classified, out, quarantine)
-    index = users_by_item(classified.where("valid").select("line_id", "user_id", "item_id"))
+    index = save_and_reread(users_by_item(classified.where("valid").select("line_id", "user_id", "item_id")), "item-users")
     write_key_values(index, out, "item_id", F.array_join("user_ids", ","))
     return index
 
@@ -115,7 +117,8 @@ def recommendation_job(lines: DataFrame, out: str, quarantine: str) -> DataFrame
     classified = parse.classify_rating_lines(lines)
     _set_aside(classified, out, quarantine)
     like_rows = recommend.likes(classified.where("valid").select("line_id", "user_id", "item_id", "rating"))
-    bag = recommend.recommend(like_rows)
+    # Saved with a count per user and item, not once per supporting like.
+    bag = recommend.repeated(save_and_reread(recommend.recommendation_support(like_rows), "recommendations"))
     write_text_lines(bag, F.concat_ws("\t", F.col("user_id").cast("string"), F.col("item_id").cast("string")), out)
     return bag
 
@@ -127,6 +130,7 @@ def unpack_ratings_job(lines: DataFrame, out: str, quarantine: str) -> DataFrame
     triples = parse.explode_packed(classified).select(
         "line_id", "pos", F.concat_ws(",", "user_text", "item_text", "rating_text").alias("line")
     )
+    triples = save_and_reread(triples, "unpacked-lines")
     write_text_lines(triples, F.col("line"), out, order=["line_id", "pos"])
     return triples
 

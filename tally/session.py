@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,8 +70,45 @@ def save_and_reread(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and return the table read back.
 
     Cuts the lineage at a point that survives lost executors, and lets several later
-    steps read only the columns they need without computing ``df`` again.
+    steps read only the columns they need without computing ``df`` again. The table is
+    removed when the program ends, or with :func:`temporary_tables` before that.
     """
-    path = fresh_path(df.sparkSession, name)
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    remove_at_end(spark, path)
+    if _inside:
+        _inside[-1].append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+# Tables written within each open temporary_tables(), the innermost last.
+_inside: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove the tables that :func:`save_and_reread` writes inside once the block ends.
+
+    For steps whose result has been written elsewhere by then. Yields the list of their paths.
+    """
+    own: list[str] = []
+    _inside.append(own)
+    try:
+        yield own
+    finally:
+        _inside.pop()
+        for path in own:
+            files, target = _file_system(spark, path)
+            files.delete(target, True)
+
+
+def remove_at_end(spark: SparkSession, path: str) -> None:
+    """Remove a table of this program, if it is still there, when the program ends."""
+    files, target = _file_system(spark, path)
+    files.deleteOnExit(target)
+
+
+def _file_system(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target

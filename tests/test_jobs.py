@@ -210,3 +210,26 @@ def test_landed_ratings_of_all_layouts(spark, scratch):
     bad = sorted((r.source.rsplit("/", 1)[1], r.line_no, r.line) for r in spark.read.parquet(out[1]).collect())
     assert bad == [("a.csv", 1, "userId,movieId,rating"), ("a.csv", 3, ""), ("b.data", 2, "7\t8"), ("packed-1.txt", 3, "1,2,3,4")]
     assert [r.path for r in spark.read.parquet(out[2]).collect()] == ["hdfs://nn/in/d.csv.gz"]
+
+
+def written(folder):
+    return sorted(line for name in os.listdir(folder) if name.startswith("part-") for line in open(os.path.join(folder, name), encoding="utf-8").read().splitlines())
+
+
+def test_written_folders_and_quarantines(spark, scratch):
+    """What the jobs write, line by line, is what they return."""
+    at = lambda name: os.path.join(scratch, name)
+    reasons = lambda name: sorted((r.line, r.reason) for r in spark.read.parquet(at(name)).collect())
+
+    ratings = lines_df(spark, ["1,10,4", "1,11,5", "2,10,3.0", "2,12,3", "2,12,4", "3,13,5", "x,1,2", ""])
+    bag = jobs.recommendation_job(ratings, at("bag"), at("bag-aside"))
+    assert written(at("bag")) == ["1\t12", "1\t12", "2\t11"] == sorted(f"{r.user_id}\t{r.item_id}" for r in bag.collect())
+    assert reasons("bag-aside") == [("", "empty"), ("x,1,2", "bad_user")]
+
+    index = jobs.users_of_item_job(lines_df(spark, ["b\t7\t1\t0", "a\t7", "a\t7", " a\t5", "a"]), at("index"), at("index-aside"))
+    assert written(at("index")) == ["5\t a", "7\ta,a,b"] and index.count() == 2
+    assert reasons("index-aside") == [("a", "too_few_fields")]
+
+    triples = jobs.unpack_ratings_job(lines_df(spark, ["1,2,3,, 4 ,5,NaN", "", "1,2", "1,2,x"]), at("triples"), at("triples-aside"))
+    assert written(at("triples")) == ["1,2,3", "4,5,NaN"] == [r.line for r in triples.orderBy("line_id", "pos").collect()]
+    assert reasons("triples-aside") == [("1,2", "partial_triple"), ("1,2,x", "bad_field")]
