@@ -45,11 +45,13 @@ def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     own = [c for c in docs.columns if c.lower() not in ("removed_runs", "removed_lines")]
     found = repeated_runs(docs, id_col, text_col, min_words).withColumnsRenamed({"id": "run_id", "digest": "run_digest"})
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("digest"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
     joined = rows.join(found, F.col("run_id").eqNullSafe(F.col("id")) & (F.col("run_digest") == F.col("digest")), "left")
-    held = F.filter(F.split("text", "\n"), lambda _, i: ~F.exists("runs", lambda r: (r["first"] <= i) & (i <= r["last"])))
+    # The text travels within the row only.
+    text = F.col("row")[text_col]
+    held = F.filter(F.split(text, "\n"), lambda _, i: ~F.exists("runs", lambda r: (r["first"] <= i) & (i <= r["last"])))
     lines = F.aggregate("runs", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
-    text = F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(held, "\n"))
+    text = F.when(F.col("runs").isNull(), text).otherwise(F.array_join(held, "\n"))
     return joined.select(
         *[(text if c == text_col else F.col("row")[c]).alias(c) for c in own],
         F.coalesce("runs", F.array().cast("array<struct<first:int,last:int>>")).alias("removed_runs"),

@@ -105,17 +105,19 @@ def drop_near_duplicates(
     an id, any one. Texts without words are never duplicates and all stay. Rows that repeat an
     id are told apart by their texts.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("digest"))
+    # The text travels within the row only.
+    text = F.col("row")[text_col].alias("text")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
     # Ordered by id, with missing ids last.
     key = F.struct(F.col("id").isNull().alias("none"), "id", "digest")
-    found = near_duplicates(rows.select(key.alias("key"), "text"), "key", "text", shingle_words, threshold)
+    found = near_duplicates(rows.select(key.alias("key"), text), "key", "text", shingle_words, threshold)
     judged = found.where("n_shingles > 0").groupBy("key").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("copies"))
     # Only the few rows to drop or to reduce travel to the documents.
     marked = judged.where(~F.col("kept") | (F.col("copies") > 1)).select(F.col("key.id").alias("marked_id"), F.col("key.digest").alias("marked_digest"), "kept", "copies")
     joined = rows.join(marked, F.col("id").eqNullSafe(F.col("marked_id")) & (F.col("digest") == F.col("marked_digest")), "left")
     stays = joined.where(F.coalesce("kept", F.lit(True)))
     once = stays.where("copies is null").select("row.*")
-    repeated = stays.where("copies is not null").dropDuplicates(["id", "text"]).select("row.*")
+    repeated = stays.where("copies is not null").withColumn("text", text).dropDuplicates(["id", "text"]).select("row.*")
     return once.unionByName(repeated)
 
 
