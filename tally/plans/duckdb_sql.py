@@ -377,6 +377,13 @@ SELECT user_id, item_id, rating, rated_at, event_id FROM (
   FROM rating_log WHERE user_id IS NOT NULL AND rated_at IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating))
 WHERE rn = 1"""
 
+RATING_PERIODS = """
+SELECT user_id, item_id, rated_at AS valid_from, lead(rated_at) OVER (PARTITION BY user_id, item_id ORDER BY rated_at) AS valid_to, rating, event_id
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, item_id, rated_at ORDER BY ingested_at DESC, event_id DESC) AS rn
+  FROM rating_log WHERE user_id IS NOT NULL AND rated_at IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating))
+WHERE rn = 1"""
+
 FILES_UNDER_LANDING = """
 SELECT DISTINCT path, octet_length(content) AS length, content FROM raw_files
 WHERE starts_with(path, 'hdfs://namenode.example.invalid:8020/landing/')"""
@@ -527,6 +534,7 @@ EXPECTED: dict[str, str] = {
     "title_mentions_job": TITLES_IN_LINES,
     "rating_log_validation": EVENT_PROBLEMS,
     "rating_log_upsert": CURRENT_RATINGS,
+    "rating_history_job": RATING_PERIODS,
     "read_files": FILES_UNDER_LANDING,
     "file_snapshot_job": FILE_ROWS,
     "write_key_values": CATALOG_LINES,

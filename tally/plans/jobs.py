@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tally.operators import audience, phrases, ranking, readings, recommend, words
 from tally.operators.events import current_ratings, merge_current, usable_for_current, validation_problems
+from tally.operators.history import PERIOD_COLUMNS, merge_periods, merge_unusable, rating_periods, split_events
 from tally.operators.interactions import users_by_item
 from tally.session import save_and_reread
 from tally.sources import files, parse
@@ -206,6 +207,20 @@ def rating_log_upsert(events: DataFrame, table: str) -> DataFrame:
     return current_ratings(events.where("false")) if found is None else found
 
 
+def rating_history_job(events: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Merge events into the table of rating periods and return it as it is then.
+
+    Late events take their place by ``rated_at``. Unusable events go to ``quarantine``, a table
+    by bucket too, with their reason. Applying events again changes neither table. Rows are dealt
+    out by user and item, so a user with very many ratings is spread over all buckets.
+    """
+    usable, unusable = split_events(events)
+    update_buckets(unusable, quarantine, "event_id", merge_unusable)
+    update_buckets(usable, table, ["user_id", "item_id"], merge_periods)
+    found = read_buckets(events.sparkSession, table)
+    return (rating_periods(usable.where("false")) if found is None else found).select(*PERIOD_COLUMNS)
+
+
 def rating_log_validation_job(events: DataFrame, movies: DataFrame, out: str) -> DataFrame:
     """Write the problem report (event_id, problem) for the distinct events."""
     report = validation_problems(events, movies)

@@ -354,6 +354,11 @@ def rating_log_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("user_id", "item_id", "rating", "rated_at", "event_id")
 
 
+def rating_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rating that ever held, with its period, from a written table."""
+    return jobs.rating_history_job(_events(spark, folder), fresh_path(spark, "rating_history"), fresh_path(spark, "quarantine"))
+
+
 # Stored files
 
 

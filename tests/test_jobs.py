@@ -3,12 +3,15 @@
 import datetime as dt
 import gzip
 import os
+import random
 import re
 
 import pytest
 
+from tally.operators.history import ratings_at
 from tally.plans import jobs
 from tally.sources import files
+from tally.sources.buckets import read_buckets
 from tally.sources.sinks import OutputExistsError, read_back_lines, write_key_values, write_table_once
 from tests.conftest import lines_df
 
@@ -113,6 +116,35 @@ def test_upsert_rewrites_only_the_buckets_of_new_events(spark, scratch):
     assert jobs.rating_log_upsert(events([], t0), table).count() == 500
 
 
+def test_rating_history_is_the_same_for_any_batches(spark, scratch):
+    """Late, repeated and simultaneous events give the periods of a plain loop, however they arrive."""
+    # Made-up rating events for the test.
+    t0, rng = dt.datetime(2026, 3, 1), random.Random(5)
+    day = lambda n: t0 + dt.timedelta(days=n)
+    rows = [(i, rng.choice([1, 1, 1, 2, None]), rng.choice([10, 11]), rng.choice([1.0, 4.0, 4.0, None, float("nan")]), rng.choice([None, *map(day, range(8))]), day(rng.randrange(9, 12))) for i in range(90)]
+    chosen = {}
+    for i, user, item, rating, at, seen in rows:
+        if user and at and rating and rating == rating:
+            chosen.setdefault((user, item), {}).setdefault(at, []).append((seen, i, rating))
+    want = set()
+    for (user, item), events in chosen.items():
+        starts = sorted(events)
+        for start, end in zip(starts, [*starts[1:], None]):
+            _, i, rating = max(events[start])
+            want.add((user, item, start, end, rating, i))
+    unusable = {r[0] for r in rows if not (r[1] and r[4] and r[3] and r[3] == r[3])}
+    df = spark.createDataFrame(rows, "event_id long, user_id long, item_id long, rating double, rated_at timestamp, ingested_at timestamp")
+    for name, batches in [("whole", ["true"]), ("parts", ["event_id % 3 = 2", "event_id % 3 < 2", "event_id < 40", "false"])]:
+        table, aside = os.path.join(scratch, name), os.path.join(scratch, name + "-aside")
+        for batch in batches:
+            got = jobs.rating_history_job(df.where(batch), table, aside)
+        assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, want))
+        bad = read_buckets(spark, aside).collect()
+        assert {r.event_id for r in bad} == unusable and len(bad) == len(unusable) and all(r.reason for r in bad)
+    held = {(r.user_id, r.item_id, r.event_id) for r in ratings_at(got, day(4)).collect()}
+    assert held == {(u, i, e) for u, i, start, end, _, e in want if start <= day(4) and (end is None or end > day(4))}
+
+
 def test_file_table_readers(spark, scratch):
     # Made-up files for the test: paths, a binary blob and deliberately invalid UTF-8.
     blob = bytes(range(256)) * 20
