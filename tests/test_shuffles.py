@@ -2,7 +2,14 @@
 
 import math
 
-from tally.operators import influence
+from tally.operators import influence, similarity
+
+
+def test_signatures_have_one_row_per_user(spark):
+    likes = spark.createDataFrame([(u, i) for u in range(5) for i in range(u, u + 9)], "user_id long, item_id long")
+    assert similarity.minhash_signatures(likes, 6).count() == 5
+    got = {(r.user_a, r.user_b): r.similarity for r in similarity.similar_users(likes, 0.5, 60, 1).collect()}
+    assert got == {(a, b): (9 - b + a) / (9 + b - a) for a in range(5) for b in range(a + 1, 5) if b - a <= 3}
 
 
 def test_influence_writes_one_kind_of_node_per_round(spark, monkeypatch):
