@@ -16,6 +16,9 @@ from tally.functions.text import TOKEN_PATTERN, tokens
 from tally.operators.ordering import global_row_number, top_k, top_k_per_group
 from tally.session import save_and_reread
 
+# Words whose number of documents is broadcast.
+COMMON_WORDS = 100_000
+
 
 def tokenize(lines: DataFrame, text: str = "line") -> DataFrame:
     """One row per token: line_id, pos (0-based within the line) and token."""
@@ -64,11 +67,16 @@ def document_keywords(docs: DataFrame, k: int = 10) -> DataFrame:
     A word's score is its occurrences in the document times ln(N / df), to six decimals: N
     documents have a token, and df of them have the word. Ties go to the first word in byte
     order. Documents without a token have no row.
+
+    Texts are shuffled, their words mostly are not: the most common words, which make up the bulk
+    of all texts, get their df from a broadcast table, and only the others are joined by word.
     """
-    found = docs.select("doc_id", F.explode(tokens("text")).alias("word")).groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("occurrences"))
+    texts = docs.repartition("doc_id")
+    found = texts.select("doc_id", F.explode(tokens("text")).alias("word")).groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("occurrences"))
     found = save_and_reread(found, "document-words")
-    holders = found.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    holders = save_and_reread(found.groupBy("word").agg(F.count(F.lit(1)).alias("df")), "word-documents")
+    common = F.broadcast(save_and_reread(holders.orderBy(F.desc("df"), "word").limit(COMMON_WORDS), "common-words"))
     total = docs.where(F.col("text").rlike(TOKEN_PATTERN)).count()
     score = F.round(F.col("occurrences") * F.ln(F.lit(float(total)) / F.col("df")), 6)
-    scored = found.join(holders, "word").select("doc_id", "word", "occurrences", score.alias("score"))
-    return top_k_per_group(scored, ["doc_id"], k, [F.desc("score"), F.asc("word")])
+    known = found.join(common, "word").unionByName(found.join(common, "word", "left_anti").join(holders, "word"))
+    return top_k_per_group(known.select("doc_id", "word", "occurrences", score.alias("score")), ["doc_id"], k, [F.desc("score"), F.asc("word")])

@@ -1,8 +1,28 @@
 """Steps that send few rows between tasks, with the same results as plain Python."""
 
 import math
+from collections import Counter
 
-from tally.operators import influence, similarity
+from tally.operators import influence, similarity, words
+
+
+def test_document_keywords_with_few_common_words(spark, monkeypatch):
+    monkeypatch.setattr(words, "COMMON_WORDS", 2)
+    texts = [(1, "a a b c"), (2, "a b d d"), (3, "a e"), (3, "e b f"), (4, None), (5, " "), (6, "a")]
+    got = words.document_keywords(spark.createDataFrame(texts, "doc_id long, text string"), 3)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    found = {}
+    for doc, text in texts:
+        if text and text.split():
+            found.setdefault(doc, Counter()).update(text.split())
+    df = Counter(w for counts in found.values() for w in counts)
+    total = sum(1 for _, text in texts if text and text.split())
+    want = []
+    for doc, counts in found.items():
+        ranked = sorted((-round(n * math.log(total / df[w]), 6), w, n) for w, n in counts.items())[:3]
+        want += [(doc, w, n, -score, k + 1) for k, (score, w, n) in enumerate(ranked)]
+    assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
 def test_signatures_have_one_row_per_user(spark):
