@@ -45,6 +45,8 @@ SAMPLE_BITS = 16  # 65,536 hash ranges, one MinHash sample from each
 SKETCH_BITS = 4_096
 # Members of a bucket that meet in one comparison cell.
 CELL = 1_024
+# Bits that tell which texts may be needed, in words of 64 that every task gets.
+TEXT_BITS = 1 << 25
 _DEVIATIONS = 5.0
 _SEED = 20_240_229
 
@@ -206,7 +208,7 @@ def _links(rows: DataFrame, sketched: DataFrame, classes: DataFrame, shingle_wor
     # Where several documents share the id, the digest tells their texts apart.
     chosen = save_and_reread(classes.join(involved, "node", "left_semi").select("node", F.col("id").alias("class_id"), F.col("digest").alias("class_digest")), "class-members")
     of_class = F.col("id").eqNullSafe(F.col("class_id")) & (F.xxhash64("text") == F.col("class_digest"))
-    texts = save_and_reread(rows.join(chosen, of_class).groupBy("node").agg(F.first("text").alias("text")), "class-texts")
+    texts = save_and_reread(_maybe_chosen(rows, chosen).join(chosen, of_class).groupBy("node").agg(F.first("text").alias("text")), "class-texts")
 
     to_first = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     near = _confirmed(_allowed(to_first, sketch, threshold), texts, shingle_words, threshold).checkpoint()
@@ -215,6 +217,16 @@ def _links(rows: DataFrame, sketched: DataFrame, classes: DataFrame, shingle_wor
     return near.unionByName(_confirmed(rest, texts, shingle_words, threshold))
 
 
+def _maybe_chosen(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``chosen`` and few others, told by a bit for each hash, so that most texts stay where they are."""
+    bit = lambda *columns: F.pmod(F.xxhash64(*columns), F.lit(TEXT_BITS))
+    word, place = F.floor(F.col("_bit") / 64), F.pmod(F.col("_bit"), F.lit(64)).cast("int")
+    bits = chosen.select(bit("class_id", "class_digest").alias("_bit")).select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), place).alias("_mask"))
+    words = F.broadcast(bits.groupBy("_word").agg(F.bit_or("_mask").alias("_mask")))
+    placed = rows.withColumn("_bit", bit("id", F.xxhash64("text"))).withColumn("_word", word)
+    return placed.join(words, "_word").where(F.getbit("_mask", place) == 1).select(*rows.columns)
+
+
 def _allowed(pairs: DataFrame, sketch: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose sizes and sketches allow the threshold."""
 

@@ -76,6 +76,13 @@ def test_links_between_groups_are_found(spark):
     assert {r.component_id for r in got} == {0}
 
 
+def test_texts_that_no_comparison_needs_are_not_sent(spark):
+    rows = spark.createDataFrame([(k if k else None, f"text {k}") for k in range(2_000)], "id long, text string")
+    chosen = rows.where("id is null or id % 400 = 0").select(F.col("id").alias("class_id"), F.xxhash64("text").alias("class_digest"))
+    got = {r.text for r in near_dedup._maybe_chosen(rows, chosen).collect()}
+    assert got >= {f"text {k}" for k in range(0, 2_000, 400)} and len(got) < 10
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = odd_docs(spark)
     got = near_dedup.near_duplicates(docs).collect()
