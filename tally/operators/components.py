@@ -1,11 +1,10 @@
 """Connected components of a graph given as an edge table.
 
-Alternates two steps until the edges no longer change. The *large star* step links every
+Alternates two steps until every node points straight at the smallest one of its component. The *large star* step links every
 larger neighbor of a node to the smallest node around it; the *small star* step links a
 node and its smaller neighbors to the smallest of them. Both keep the components as they
 are, and together they halve path lengths, so a chain of n links needs about log2(n)
-rounds rather than n. In the end every node points straight at the smallest node of its
-component.
+rounds rather than n. No round is spent on finding that nothing changes any more.
 
 Minima are aggregated per task before the shuffle, and the joins that hand them back are
 plain equi-joins, which adaptive execution can split when one node has very many edges.
@@ -28,12 +27,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     shared_dir(edges.sparkSession)
     ends = edges.where(F.col(a) != F.col(b))
     links = ends.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint()
-    state = _fingerprint(links)
-    while True:
+    while not _all_stars(links):
         links = _small_star(_large_star(links)).checkpoint()
-        before, state = state, _fingerprint(links)
-        if state == before:
-            break
     roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 
@@ -53,6 +48,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     return smaller.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    row = links.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("h")).first()
-    return row["n"], row["h"]
+def _all_stars(links: DataFrame) -> bool:
+    """Whether each node (u) has one link only, to a node (v) that points at no other."""
+    ends = F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("up")), F.struct(F.col("v").alias("node"), F.lit(0).alias("up"))))
+    nodes = links.select(ends.alias("end")).groupBy("end.node").agg(F.sum("end.up").alias("up"), F.min("end.up").alias("least"))
+    return nodes.where((F.col("up") > 1) | ((F.col("up") == 1) & (F.col("least") == 0))).agg(F.count(F.lit(1))).first()[0] == 0
