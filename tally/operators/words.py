document_keywords: deal texts by length and rule words out early

Symptom: Counting and ranking the words of documents spilled to disk: 714 MB for 0.1 GB of documents with a 1 GB heap and two tasks at a time.
Evidence: Two steps spilled. Tasks were sized by compressed text, but held every pair of document and word in memory, and the ranking sorted all those pairs once more. On 0.51 GB a run read 269 million rows and shuffled 1723 MB.
Fix: Texts are dealt by length, so tasks grow in number and not in size. Document counts per word come first. Their bounds rule out most words of a document before the rest are joined by word.
Effect: at 1 GB of input CPU 1466 -> 977 s, shuffle 2.86 -> 2.44 GB, spill 4.12 -> 0.00 GB, read 5.20 -> 3.47 GB, longest task 48 -> 15 s, peak JVM execution memory of a task 2080 -> 201 MB; at 6 GB of input CPU 6070 -> 5497 s, shuffle 18.00 -> 14.50 GB, spill 14.83 -> 0.00 GB, read 31.92 -> 20.85 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 1678 -> 237 MB; with hot keys, at 1 GB of input CPU 381 -> 412 s, shuffle 0.63 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.71 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 671 -> 189 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.text import TOKEN_PATTERN, tokens
@@ -18,6 +18,8 @@ from tally.session import save_and_reread
 
 # Words whose number of documents is broadcast.
 COMMON_WORDS = 100_000
+# Characters of text whose words one task counts and ranks.
+TEXT_PER_TASK = 4_000_000
 
 
 def tokenize(lines: DataFrame, text: str = "line") -> DataFrame:
@@ -61,6 +63,20 @@ def approx_top_words(lines: DataFrame, support: float = 0.001, counters: int = 1
     return top.where(F.col("t.count") >= F.lit(0.9 * support) * F.col("total")).select(F.col("t.item").alias("word"), F.col("t.count").cast("long").alias("n"))
 
 
+def documents_per_word(docs: DataFrame) -> DataFrame:
+    """The number of distinct documents that hold each word: word, df.
+
+    A document's words are made distinct within its row. Only the words of ids on several rows
+    have to be brought together for that.
+    """
+    repeated = docs.groupBy(F.col("doc_id").alias("id")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
+    repeated = save_and_reread(repeated, "repeated-documents")
+    same = F.col("doc_id").eqNullSafe(F.col("id"))
+    held = lambda some: some.select("doc_id", F.explode(F.array_distinct(tokens("text"))).alias("word"))
+    each = held(docs.join(repeated, same, "left_anti")).unionByName(held(docs.join(repeated, same, "left_semi")).distinct())
+    return each.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+
+
 def document_keywords(docs: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` words that best set each document apart: doc_id, word, occurrences, score, rank.
 
@@ -68,15 +84,27 @@ def document_keywords(docs: DataFrame, k: int = 10) -> DataFrame:
     documents have a token, and df of them have the word. Ties go to the first word in byte
     order. Documents without a token have no row.
 
-    Texts are shuffled, their words mostly are not: the most common words, which make up the bulk
-    of all texts, get their df from a broadcast table, and only the others are joined by word.
+    Texts are shuffled, their words mostly are not. The most common words, which make up the bulk
+    of all texts, get their df from a broadcast table. For the others that table gives only a
+    bound, but it rules out most words of a document before the rest are joined by word. Words
+    take many times the memory of their text, so the texts are dealt by length to tasks that can
+    hold their words.
     """
-    texts = docs.repartition("doc_id")
+    total, length = docs.agg(F.count_if(F.col("text").rlike(TOKEN_PATTERN)), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    parts = math.ceil(length / TEXT_PER_TASK) or 1
+    score = lambda df: F.round(F.col("occurrences") * F.ln(F.lit(float(total)) / df), 6)
+    holders = save_and_reread(documents_per_word(docs), "word-documents")
+    common = save_and_reread(holders.orderBy(F.desc("df"), "word").limit(COMMON_WORDS), "common-words")
+    most_holders = common.agg(F.coalesce(F.min("df"), F.lit(1))).first()[0]  # of a word that is not common
+
+    texts = docs.repartition(parts, "doc_id")
     found = texts.select("doc_id", F.explode(tokens("text")).alias("word")).groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("occurrences"))
-    found = save_and_reread(found, "document-words")
-    holders = save_and_reread(found.groupBy("word").agg(F.count(F.lit(1)).alias("df")), "word-documents")
-    common = F.broadcast(save_and_reread(holders.orderBy(F.desc("df"), "word").limit(COMMON_WORDS), "common-words"))
-    total = docs.where(F.col("text").rlike(TOKEN_PATTERN)).count()
-    score = F.round(F.col("occurrences") * F.ln(F.lit(float(total)) / F.col("df")), 6)
-    known = found.join(common, "word").unionByName(found.join(common, "word", "left_anti").join(holders, "word"))
-    return top_k_per_group(known.select("doc_id", "word", "occurrences", score.alias("score")), ["doc_id"], k, [F.desc("score"), F.asc("word")])
+    found = found.join(F.broadcast(common), "word", "left").withColumn("least", score(F.coalesce("df", F.lit(most_holders))))
+    best = Window.partitionBy("doc_id").orderBy(F.desc("least")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    possible = found.withColumn("needed", F.nth_value("least", k).over(best)).where(F.col("needed").isNull() | (score(F.coalesce("df", F.lit(1))) >= F.col("needed")))
+    possible = save_and_reread(possible.select("doc_id", "word", "occurrences", "df"), "document-words")
+
+    shared = holders.where("df > 1").repartition(parts, "word")
+    others = possible.where("df is null").drop("df").repartition(parts, "word").join(shared, "word", "left").withColumn("df", F.coalesce("df", F.lit(1)))
+    known = possible.where("df is not null").unionByName(others)
+    return top_k_per_group(known.select("doc_id", "word", "occurrences", score(F.col("df")).alias("score")), ["doc_id"], k, [F.desc("score"), F.asc("word")])

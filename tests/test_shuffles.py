@@ -1,6 +1,7 @@
 """Steps that send few rows between tasks, with the same results as plain Python."""
 
 import math
+import re
 from collections import Counter
 
 from tally.operators import influence, similarity, words
@@ -25,6 +26,34 @@ def test_document_keywords_with_few_common_words(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_document_keywords_deal_texts_by_length_and_rule_words_out(spark, monkeypatch):
+    monkeypatch.setattr(words, "COMMON_WORDS", 3)
+    monkeypatch.setattr(words, "TEXT_PER_TASK", 50)
+    saved, save = {}, words.save_and_reread
+
+    def spy(df, name):
+        saved[name] = (df._jdf.queryExecution().executedPlan().toString(), save(df, name))
+        return saved[name][1]
+
+    monkeypatch.setattr(words, "save_and_reread", spy)
+    texts = [(d, f"a b a c x{d} x{d} x{d} y{d % 7} y{d % 7} z{d % 3} q{d}") for d in range(20)] + [(None, "a n"), (None, "n m"), (3, "x3 y4"), (4, None), (21, "")]
+    got = words.document_keywords(spark.createDataFrame(texts, "doc_id long, text string"), 2).collect()
+    counts = {}
+    for doc, text in texts:
+        counts.setdefault(doc, Counter()).update((text or "").split())
+    df = Counter(w for found in counts.values() for w in found)
+    total = sum(1 for _, text in texts if text)
+    want = set()
+    for doc, found in counts.items():
+        ranked = sorted((-round(n * math.log(total / df[w]), 6), w, n) for w, n in found.items())[:2]
+        want |= {(doc, w, n, -score, k + 1) for k, (score, w, n) in enumerate(ranked)}
+    assert set(map(tuple, got)) == want and len(got) == len(want)
+    plan, kept = saved["document-words"]
+    length = sum(len(text or "") for _, text in texts)
+    assert re.search(rf"hashpartitioning\(doc_id#\d+L?, {math.ceil(length / 50)}\)", plan)
+    assert kept.where("word = 'a' and doc_id < 20").isEmpty()  # others of the same document are better, whatever their df
+
+
 def test_signatures_have_one_row_per_user(spark):
     likes = spark.createDataFrame([(u, i) for u in range(5) for i in range(u, u + 9)], "user_id long, item_id long")
     assert similarity.minhash_signatures(likes, 6).count() == 5
