title_mentions_job: compare places by phrase number

Symptom: Finding titles in 250,000 lines shuffled 861 MB, far more than the tables hold.
Evidence: 479 MB came from one exchange with a row for each word of each place where a title may stand. Every row carried all words of its title, and so did the 162 MB that were then counted.
Fix: The distinct phrases are numbered once. Places carry that number, and the words stay with the catalog.
Effect: at 1 GB of input CPU 872 -> 773 s, shuffle 9.33 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 327 -> 406 MB; at 6 GB of input CPU 4480 -> 3604 s, shuffle 54.41 -> 30.03 GB, spill 5.67 -> 0.00 GB, read 4.10 -> 4.10 GB, longest task 187 -> 54 s, peak JVM execution memory of a task 1007 -> 671 MB; with hot keys, at 1 GB of input CPU 904 -> 756 s, shuffle 9.33 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 327 -> 406 MB.

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.session import save_and_reread
+
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 # A year in parentheses at the end of a title, with no word behind it.
 YEAR_PATTERN = r"\([0-9]{4}\)[^\p{L}\p{M}\p{N}]*\z"
@@ -38,16 +40,19 @@ def find_phrases(index: DataFrame, phrases: DataFrame, id_col: str = "item_id")
     ``index`` has rows of :func:`word_positions`, and ``phrases`` an id and ``words``. Mentions may
     overlap, and phrases with equal words each get their own rows.
     """
-    distinct = phrases.select("words").distinct()
-    asked = distinct.select("words", F.posexplode("words").alias("at", "word"))
+    # Places are compared in large numbers, so they carry a phrase's number instead of its words.
+    distinct = save_and_reread(phrases.select("words").distinct().withColumn("phrase", F.monotonically_increasing_id()), "phrases")
+    asked = distinct.select("phrase", "words", F.posexplode("words").alias("at", "word"))
     held = index.join(asked.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("places"))
     # A word that the text lacks has no places, and neither has its phrase.
-    by_rarity = Window.partitionBy("words").orderBy(F.coalesce("places", F.lit(0)), "at")
+    by_rarity = Window.partitionBy("phrase").orderBy(F.coalesce("places", F.lit(0)), "at")
     rarest = asked.join(held, "word", "left").withColumn("rank", F.row_number().over(by_rarity)).where("rank = 1 and places > 0")
-    possible = index.join(rarest.select("words", "at", "word"), "word").select("words", "line_id", (F.col("pos") - F.col("at")).alias("start")).where("start >= 0")
-    single = possible.where(F.size("words") == 1)
-    wanted = possible.where(F.size("words") > 1).select("words", "line_id", "start", F.posexplode("words").alias("at", "word"))
-    wanted = wanted.select("words", "line_id", "start", "word", (F.col("start") + F.col("at")).alias("pos"))
-    met = wanted.join(index, ["word", "line_id", "pos"]).groupBy("words", "line_id", "start").agg(F.count(F.lit(1)).alias("n"))
-    found = met.where(F.col("n") == F.size("words")).drop("n").unionByName(single)
-    return found.join(phrases.select(id_col, "words"), "words").select("line_id", F.col("start").alias("pos"), id_col)
+    possible = index.join(rarest.select("phrase", "words", "at", "word"), "word").withColumn("start", F.col("pos") - F.col("at")).where("start >= 0")
+    single = possible.where(F.size("words") == 1).select("phrase", "line_id", "start")
+    several = possible.where(F.size("words") > 1)
+    wanted = several.select("phrase", F.size("words").alias("size"), "line_id", "start", F.posexplode("words").alias("at", "word"))
+    wanted = wanted.select("phrase", "size", "line_id", "start", "word", (F.col("start") + F.col("at")).alias("pos"))
+    met = wanted.join(index, ["word", "line_id", "pos"]).groupBy("phrase", "size", "line_id", "start").agg(F.count(F.lit(1)).alias("n"))
+    found = met.where("n = size").select("phrase", "line_id", "start").unionByName(single)
+    named = phrases.join(distinct, "words").select("phrase", id_col)
+    return found.join(named, "phrase").select("line_id", F.col("start").alias("pos"), id_col)

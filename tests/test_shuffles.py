@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter
 
-from tally.operators import influence, similarity, words
+from tally.operators import influence, phrases, similarity, words
 
 
 def test_document_keywords_with_few_common_words(spark, monkeypatch):
@@ -54,6 +54,18 @@ def test_document_keywords_deal_texts_by_length_and_rule_words_out(spark, monkey
     assert kept.where("word = 'a' and doc_id < 20").isEmpty()  # others of the same document are better, whatever their df
 
 
+def test_places_of_phrases_carry_numbers_instead_of_words(spark):
+    lines = spark.createDataFrame([(1, "the end of the end"), (2, None), (3, ""), (4, "End")], "line_id long, line string")
+    movies = [(7, "The End"), (7, "the end (1999)"), (7, "End of"), (None, "end"), (8, None), (9, "of the beginning")]
+    asked = phrases.title_phrases(spark.createDataFrame(movies, "item_id long, title string"))
+    found = phrases.find_phrases(phrases.word_positions(lines), asked)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    keys = [k for k in re.findall(r"keys=\[([^\]]*)\]", plan) if "start#" in k]
+    assert keys and not any("words#" in k for k in keys)
+    want = [(1, 0, 7)] * 2 + [(1, 3, 7)] * 2 + [(1, 1, 7), (1, 1, None), (1, 4, None), (4, 0, None)]
+    assert Counter(map(tuple, found.collect())) == Counter(want)
+
+
 def test_signatures_have_one_row_per_user(spark):
     likes = spark.createDataFrame([(u, i) for u in range(5) for i in range(u, u + 9)], "user_id long, item_id long")
     assert similarity.minhash_signatures(likes, 6).count() == 5
