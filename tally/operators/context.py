rating_context: look back from the events themselves

Symptom: Giving a million events their earlier ratings shuffled 335 MB, about ten times what the table holds.
Evidence: Events were summed per moment in two separate shuffles for items and two for users, and the results were joined back to the events by key and moment, which shuffled both sides again.
Fix: Events are shuffled once by item and hour and once by user and hour. There each looks back within its hour, and one row per hour adds what came before. Events without a user skip the search by user.
Effect: at 1 GB of input CPU 597 -> 458 s, shuffle 3.49 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.03 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 2237 -> 1368 s, shuffle 20.86 -> 10.52 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 6.26 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 638 -> 403 MB; with hot keys, at 1 GB of input CPU 583 -> 416 s, shuffle 3.31 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.01 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 201 -> 151 MB.

@@ -1,9 +1,9 @@
 """What was known just before each rating event.
 
 Each event gets the number and mean of the earlier ratings of its item, and of those by its
-user. A window over a whole popular item would put its events into one task. So ratings are
-first summed per moment, moments are added up within each hour, and hours among themselves,
-where an item has one row for each hour with an event.
+user. A window over a whole popular item would put its events into one task. So events look
+back only within their hour, and hours are added up among themselves, where an item has one row
+for each hour with an event.
 """
 
 from __future__ import annotations
@@ -25,20 +25,27 @@ def rating_context(events: DataFrame) -> DataFrame:
     """
     dated = events.where("rated_at is not null").select("event_id", "user_id", "item_id", "rated_at", "rating")
     held = save_and_reread(unique_events(dated), "dated-events")
-    of_item, of_user = earlier_ratings(held, "item_id"), earlier_ratings(held.where("user_id is not null"), "user_id")
-    named = lambda found, name: found.withColumnsRenamed({"ratings": f"{name}_ratings", "mean": f"{name}_mean"})
-    joined = held.join(named(of_item, "item"), ["item_id", "rated_at"], "left").join(named(of_user, "user"), ["user_id", "rated_at"], "left")
-    number = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
-    return joined.select("event_id", number("item_ratings"), "item_mean", number("user_ratings"), "user_mean")
-
-
-def earlier_ratings(events: DataFrame, key: str) -> DataFrame:
-    """Number and mean of a key's ratings before each of its moments: the key, rated_at, ratings, mean."""
-    usable = F.when(~F.isnan("rating"), F.col("rating"))
-    moments = events.groupBy(key, "rated_at", utc_hour("rated_at").alias("hour")).agg(F.count(usable).alias("n"), F.coalesce(F.sum(usable), F.lit(0.0)).alias("s"))
-    hours = moments.groupBy(key, "hour").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-    before = lambda c, *keys, by: F.coalesce(F.sum(c).over(Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    begun = hours.select(key, "hour", before("n", key, by="hour").alias("n_before"), before("s", key, by="hour").alias("s_before"))
-    within = moments.select(key, "rated_at", "hour", before("n", key, "hour", by="rated_at").alias("n"), before("s", key, "hour", by="rated_at").alias("s"))
-    n = F.col("n") + F.col("n_before")
-    return within.join(begun, [key, "hour"]).select(key, "rated_at", n.alias("ratings"), F.when(n > 0, (F.col("s") + F.col("s_before")) / n).alias("mean"))
+    usable = F.when(~F.isnan("rating"), F.col("rating")).alias("rating")
+    held = held.select("event_id", "user_id", "item_id", utc_hour("rated_at").alias("hour"), F.unix_micros("rated_at").alias("moment"), usable)
+    # Events without a user would all meet in one group for each hour.
+    of_user = earlier_ratings(held.where("user_id is not null"), "user_id", "user")
+    known = earlier_ratings(of_user.unionByName(held.where("user_id is null"), allowMissingColumns=True), "item_id", "item")
+    return known.select("event_id", "item_ratings", "item_mean", F.coalesce("user_ratings", F.lit(0)).alias("user_ratings"), "user_mean")
+
+
+def earlier_ratings(events: DataFrame, key: str, name: str) -> DataFrame:
+    """Add number and mean of the earlier ratings of each event's key: <name>_ratings, <name>_mean.
+
+    ``events`` have an ``hour``, a ``moment`` in it and a ``rating`` or null. They are shuffled once,
+    by key and hour. Events without a key have no earlier ratings.
+    """
+    hours = events.where(F.col(key).isNotNull()).groupBy(key, "hour").agg(F.count("rating").alias("n"), F.sum("rating").alias("s"))
+    past = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    begun = hours.select(key, "hour", F.sum("n").over(past).alias("n_before"), F.sum("s").over(past).alias("s_before"))
+    # Events of the same moment are not earlier.
+    within = Window.partitionBy(key, "hour").orderBy("moment").rangeBetween(Window.unboundedPreceding, -1)
+    looked = events.withColumns({"n": F.count("rating").over(within), "s": F.sum("rating").over(within)}).join(begun, [key, "hour"], "left")
+    total = lambda c, before: F.coalesce(c, F.lit(0)) + F.coalesce(before, F.lit(0))
+    n = F.when(F.col(key).isNotNull(), total("n", "n_before")).otherwise(0)
+    looked = looked.withColumns({f"{name}_ratings": n, f"{name}_mean": F.when(n > 0, total("s", "s_before") / n)})
+    return looked.drop("n", "s", "n_before", "s_before")

@@ -1,10 +1,11 @@
 """Steps that send few rows between tasks, with the same results as plain Python."""
 
+import datetime as dt
 import math
 import re
 from collections import Counter
 
-from tally.operators import influence, phrases, similarity, words
+from tally.operators import context, influence, phrases, similarity, words
 
 
 def test_document_keywords_with_few_common_words(spark, monkeypatch):
@@ -66,6 +67,22 @@ def test_places_of_phrases_carry_numbers_instead_of_words(spark):
     assert Counter(map(tuple, found.collect())) == Counter(want)
 
 
+def test_events_are_shuffled_once_for_each_kind_of_earlier_ratings(spark):
+    start, nan = dt.datetime(2026, 3, 1, 9, 50, tzinfo=dt.timezone.utc), float("nan")
+    minutes = [0, 0, 5, 9, 10, 10, 11, 75, 75, 300, 300, 301]
+    events = [(k, [1, 2, None][k % 3], [7, 8, 7, None][k % 4], start + dt.timedelta(minutes=m), [4.0, 2.5, None, nan, 1.0][k % 5]) for k, m in enumerate(minutes)]
+    events += [(50, 1, 7, None, 3.0), *events[:3]]
+    got = context.rating_context(spark.createDataFrame(events, "event_id long, user_id long, item_id long, rated_at timestamp, rating double"))
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 8
+    dated = {e[0]: e for e in events if e[3]}.values()
+
+    def earlier(event, column):
+        found = [e[4] for e in dated if e[column] == event[column] is not None and e[3] < event[3] and e[4] is not None and e[4] == e[4]]
+        return len(found), sum(found) / len(found) if found else None
+
+    assert sorted(map(tuple, got.collect())) == sorted((e[0], *earlier(e, 2), *earlier(e, 1)) for e in dated)
+
+
 def test_signatures_have_one_row_per_user(spark):
     likes = spark.createDataFrame([(u, i) for u in range(5) for i in range(u, u + 9)], "user_id long, item_id long")
     assert similarity.minhash_signatures(likes, 6).count() == 5
